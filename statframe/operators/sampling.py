@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statframe.functions.density import binomial_log_density_np, polynomial_log_density_np
+from statframe.functions.density import FLOOR, binomial_log_density_np, polynomial_log_density_np
 from statframe.functions.rng import SLOTS_PER_STEP, uniforms, uniforms_at_counter
 
 # Tries of the slice shrink loop before a chain is declared failed.
@@ -51,6 +51,41 @@ def log_target(x: np.ndarray, n: np.ndarray, k: np.ndarray) -> np.ndarray:
     return out
 
 
+def _poly_log(x: np.ndarray) -> np.ndarray:
+    t = 2.0 - x
+    c = x * x * x + 1.0
+    inside = (x >= 0.0) & (x <= 2.0)
+    return np.log(np.where(inside, (t * t) * (c * c * c), FLOOR))
+
+
+def _binom_log(x: np.ndarray, n: np.ndarray, k: np.ndarray) -> np.ndarray:
+    inside = (x > 0.0) & (x < 1.0)
+    safe = np.where(inside, x, 0.5)
+    return np.where(inside, k * np.log(safe) + (n - k) * np.log1p(-safe), -np.inf)
+
+
+def _target_for(n: np.ndarray, k: np.ndarray):
+    """A log-target function of (x, idx) specialised once per group of chains.
+
+    Callers run it under ``np.errstate(all="ignore")``; IEEE results (inf,
+    NaN) are exactly what the acceptance rules expect.
+    """
+    poly = np.isnan(n)
+    if poly.all():
+        return lambda x, idx: _poly_log(x)
+    if not poly.any():
+        return lambda x, idx: _binom_log(x, n[idx], k[idx])
+
+    def mixed(x, idx):
+        p = poly[idx]
+        out = np.empty_like(x)
+        out[p] = _poly_log(x[p])
+        q = ~p
+        out[q] = _binom_log(x[q], n[idx][q], k[idx][q])
+        return out
+    return mixed
+
+
 def _groups(order: np.ndarray, lengths: np.ndarray, max_cells: int) -> Iterator[np.ndarray]:
     """Consecutive index groups (by descending length) holding at most max_cells."""
     start = 0
@@ -80,23 +115,26 @@ def _metropolis_group(keys, x, first, last, scale, stream, n, k, key_name):
     """
     t0, t1 = int(first.min()), int(last.max())
     out = np.full((len(keys), t1 - t0), np.nan)
-    u0, u1 = _grid(stream, t0, t1, 0), _grid(stream, t0, t1, 1)
-    step = scale[:, None] * (np.sqrt(-2.0 * np.log(u0)) * np.cos(2.0 * np.pi * u1))
-    log_u = np.log(_grid(stream, t0, t1, 2))
-    del u0, u1
-    lx = log_target(x, n, k)
-    for t in range(t0, t1):
-        col = t - t0
-        idx = _live(first, last, t)
-        y = x[idx] + step[idx, col]
-        ly = log_target(y, n[idx], k[idx])
-        with np.errstate(invalid="ignore"):
+    target = _target_for(n, k)
+    every = slice(None)
+    with np.errstate(all="ignore"):
+        u0, u1 = _grid(stream, t0, t1, 0), _grid(stream, t0, t1, 1)
+        step = scale[:, None] * (np.sqrt(-2.0 * np.log(u0)) * np.cos(2.0 * np.pi * u1))
+        log_u = np.log(_grid(stream, t0, t1, 2))
+        del u0, u1
+        lx = target(x, every)
+        for t in range(t0, t1):
+            col = t - t0
+            idx = _live(first, last, t)
+            xs = x[idx]
+            y = xs + step[idx, col]
+            ly = target(y, idx)
             lr = ly - lx[idx]
             accept = (lr >= 0) | (log_u[idx, col] < lr)
-        xi = np.where(accept, y, x[idx])
-        lx[idx] = np.where(accept, ly, lx[idx])
-        x[idx] = xi
-        out[idx, col] = xi
+            xi = np.where(accept, y, xs)
+            lx[idx] = np.where(accept, ly, lx[idx])
+            x[idx] = xi
+            out[idx, col] = xi
     return _emit(keys, out, first, last, t0, key_name)
 
 
@@ -106,29 +144,34 @@ def _slice_group(keys, x, first, last, width, fixed, stream, n, k, key_name):
     t0, t1 = int(first.min()), int(last.max())
     out = np.full((m, t1 - t0), np.nan)
     failed = np.zeros(m, dtype=bool)
-    with np.errstate(divide="ignore"):
+    target = _target_for(n, k)
+    with np.errstate(all="ignore"):
         log_h = np.log(_grid(stream, t0, t1, 0))
-    g1 = _grid(stream, t0, t1, 1)
-    g2 = np.where(fixed[:, None], 1.0 - g1, _grid(stream, t0, t1, 2))
-    g3 = _grid(stream, t0, t1, 3)
-    lx = log_target(x, n, k)
-    for t in range(t0, t1):
-        col = t - t0
-        live = (first <= t) & (t < last) & ~failed
-        if not live.any():
-            continue
-        idx = np.nonzero(live)[0]
-        cur = x[idx]
-        height = log_h[idx, col] + lx[idx]
-        lo = cur - width[idx] * g1[idx, col]
-        hi = cur + width[idx] * g2[idx, col]
-        cand = lo + (hi - lo) * g3[idx, col]
-        lc = log_target(cand, n[idx], k[idx])
-        ok = lc >= height
-        new_x = np.where(ok, cand, cur)
-        new_l = np.where(ok, lc, lx[idx])
-        pending = np.nonzero(~ok)[0]
-        if len(pending):
+        g1 = _grid(stream, t0, t1, 1)
+        g2 = np.where(fixed[:, None], 1.0 - g1, _grid(stream, t0, t1, 2))
+        g3 = _grid(stream, t0, t1, 3)
+        lx = target(x, slice(None))
+        for t in range(t0, t1):
+            col = t - t0
+            live = (first <= t) & (t < last) & ~failed
+            idx = slice(None) if live.all() else np.nonzero(live)[0]
+            cur = x[idx]
+            height = log_h[idx, col] + lx[idx]
+            w = width[idx]
+            lo = cur - w * g1[idx, col]
+            hi = cur + w * g2[idx, col]
+            cand = lo + (hi - lo) * g3[idx, col]
+            lc = target(cand, idx)
+            ok = lc >= height
+            if ok.all():
+                x[idx] = cand
+                lx[idx] = lc
+                out[idx, col] = cand
+                continue
+            pos = np.arange(m)[idx]
+            new_x = np.where(ok, cand, cur)
+            new_l = np.where(ok, lc, lx[idx])
+            pending = np.nonzero(~ok)[0]
             base = np.uint64(t) * np.uint64(SLOTS_PER_STEP)
             c = cand[pending]
             right = c > cur[pending]
@@ -136,9 +179,9 @@ def _slice_group(keys, x, first, last, width, fixed, stream, n, k, key_name):
             lo[pending[~right]] = c[~right]
             for attempt in range(1, MAX_SLICE_TRIES):
                 counter = np.full(len(pending), base + np.uint64(3 + attempt + 1), dtype=np.uint64)
-                u = uniforms_at_counter(stream[idx[pending]], counter)
+                u = uniforms_at_counter(stream[pos[pending]], counter)
                 cand_p = lo[pending] + (hi[pending] - lo[pending]) * u
-                lc_p = log_target(cand_p, n[idx[pending]], k[idx[pending]])
+                lc_p = target(cand_p, pos[pending])
                 good = lc_p >= height[pending]
                 done = pending[good]
                 new_x[done] = cand_p[good]
@@ -153,10 +196,10 @@ def _slice_group(keys, x, first, last, width, fixed, stream, n, k, key_name):
                 if len(pending) == 0:
                     break
             if len(pending):
-                failed[idx[pending]] = True
-        x[idx] = new_x
-        lx[idx] = new_l
-        out[idx, col] = new_x
+                failed[pos[pending]] = True
+            x[idx] = new_x
+            lx[idx] = new_l
+            out[idx, col] = new_x
     frame = _emit(keys[~failed], out[~failed], first[~failed], last[~failed], t0, key_name)
     if failed.any():
         marker = pd.DataFrame({key_name: keys[failed],

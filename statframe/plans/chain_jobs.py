@@ -10,6 +10,7 @@ job can be stopped and rerun, in whole or in part, without changing a row.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,12 +130,28 @@ def _draws_for(chains: DataFrame, parts: int) -> DataFrame:
     return m.unionByName(s)
 
 
-def _write_run(spark: SparkSession, specs: DataFrame, chains: DataFrame, out: str) -> DataFrame:
+def _stage_specs(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Validate the registry once, write it with the run, and read it back.
+
+    Later steps (quarantine, chain selection, partition sizing, sampling)
+    then read the small staged table instead of recomputing the validation.
+    """
+    staged = f"{out}/specs"
+    if not exists(spark, f"{staged}/_SUCCESS"):
+        _specs(spark, data_dir).write.mode("overwrite").parquet(staged)
+    specs = spark.read.parquet(staged)
+    quarantine = f"{out}/quarantine"
+    if not exists(spark, f"{quarantine}/_SUCCESS"):
+        specs.filter(~F.col("valid")).select("chain_id", "sampler", "reason").write.mode(
+            "overwrite").parquet(quarantine)
+    return specs
+
+
+def _write_run(spark: SparkSession, data_dir: str, sampler: str, out: str) -> DataFrame:
     """Write draws, failures and quarantine of one run; return the draws."""
-    specs.filter(~F.col("valid")).select("chain_id", "sampler", "reason").write.mode(
-        "overwrite").parquet(f"{out}/quarantine")
+    chains = _runnable(_stage_specs(spark, data_dir, out), sampler)
     parts = _partitions(spark, chains)
-    staged = f"{out}/_staged"
+    staged = f"{out}/draws"
     _draws_for(chains, parts).write.mode("errorifexists").parquet(staged)
     result = spark.read.parquet(staged)
     result.filter(F.col("iter") == FAILED_ITER).select("chain_id").write.mode(
@@ -148,8 +165,7 @@ def metropolis_chain_job(spark: SparkSession, data_dir: str, out_dir: str | None
     Invalid specs are written to the run's quarantine with their reason.
     """
     out = out_dir or scratch_path(spark, "metropolis_chains")
-    specs = _specs(spark, data_dir)
-    return _write_run(spark, specs, _runnable(specs, "metropolis"), out)
+    return _write_run(spark, data_dir, "metropolis", out)
 
 
 def slice_chain_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -159,40 +175,38 @@ def slice_chain_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     listed in the run's ``failed`` table.
     """
     out = out_dir or scratch_path(spark, "slice_chains")
-    specs = _specs(spark, data_dir)
-    return _write_run(spark, specs, _runnable(specs, "slice"), out)
+    return _write_run(spark, data_dir, "slice", out)
 
 
 def run_chains(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                groups: int = RUN_GROUPS) -> DataFrame:
     """Validate the registry, run every valid chain and write one draws table.
 
-    The validated chains are staged once, so a restart runs exactly the
+    The validated registry is staged once, so a restart runs exactly the
     chain set of the first attempt.  Chains are split by key hash into
     ``groups`` commit groups; each group is written by its own job into a
     fresh attempt folder, which counts only once its write has committed.
+    The group jobs run concurrently and share the partitions between them.
     Rerunning with the same ``out_dir`` skips committed groups and computes
     the others, whose draws are identical because random numbers depend only
     on (seed, chain_id, iter): a stopped run resumes with no chain missing,
     repeated or changed.
     """
     out = out_dir or scratch_path(spark, "chain_run")
-    staged = f"{out}/chains"
-    if not exists(spark, f"{staged}/_SUCCESS"):
-        specs = _specs(spark, data_dir)
-        specs.filter(~F.col("valid")).select("chain_id", "sampler", "reason").write.mode(
-            "overwrite").parquet(f"{out}/quarantine")
-        _runnable(specs).withColumn("group", F.pmod(F.xxhash64("chain_id"), F.lit(groups))) \
-            .write.mode("overwrite").parquet(staged)
-    chains = spark.read.parquet(staged)
-    parts = _partitions(spark, chains)
-    for g in range(groups):
-        if committed_folders(spark, f"{out}/draws/group={g}/attempt=*"):
-            continue
+    chains = _runnable(_stage_specs(spark, data_dir, out)).withColumn(
+        "group", F.pmod(F.xxhash64("chain_id"), F.lit(groups)))
+    per_group = max(1, _partitions(spark, chains) // groups)
+    pending = [g for g in range(groups)
+               if not committed_folders(spark, f"{out}/draws/group={g}/attempt=*")]
+
+    def run_group(g: int) -> None:
         attempt = f"{out}/draws/group={g}/attempt={uuid.uuid4().hex[:12]}"
         group_chains = chains.filter(F.col("group") == g)
-        per_group = max(spark.sparkContext.defaultParallelism, parts // groups)
         _draws_for(group_chains, per_group).write.mode("errorifexists").parquet(attempt)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
+        for _ in pool.map(run_group, pending):
+            pass
     done = [committed_folders(spark, f"{out}/draws/group={g}/attempt=*")[0] for g in range(groups)]
     result = spark.read.parquet(*done)
     return result.filter(F.col("iter") != FAILED_ITER)

@@ -57,9 +57,15 @@ FROM ranked WHERE rn = 1
 
 
 def latest_outcomes(trials: DataFrame) -> DataFrame:
-    """Current (trial_id, unit_id, outcome); fixed-width, so it hash-aggregates."""
-    return latest_per_key(trials.select("trial_id", "arrived_ts", "unit_id", "outcome"),
-                          ["trial_id"], ["arrived_ts"], ["unit_id", "outcome"])
+    """Current (trial_id, unit_id, outcome).
+
+    Rows tying on arrived_ts are identical copies, so ``max_by`` on the one
+    timestamp picks the current version; its buffers are fixed-width, which
+    lets Spark use a hash aggregate with map-side combining.
+    """
+    return trials.groupBy("trial_id").agg(
+        F.max_by("unit_id", "arrived_ts").alias("unit_id"),
+        F.max_by("outcome", "arrived_ts").alias("outcome"))
 
 
 def unit_counts_frame(trials: DataFrame) -> DataFrame:
