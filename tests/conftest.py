@@ -1,4 +1,4 @@
-"""Shared fixtures: one local session and the test-table folders."""
+"""Shared fixtures: one local session, the shared table folders, scratch space."""
 
 from __future__ import annotations
 
@@ -21,6 +21,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.driver.memory", "6g")
                .getOrCreate())
@@ -41,7 +42,12 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+@pytest.fixture()
+def scratch() -> str:
+    return tempfile.mkdtemp(prefix="statframe-case-")
+
+
+def write_table(spark, folder: str, name: str, rows, schema: str) -> None:
+    """Write a small test table as ``<folder>/<name>.parquet``."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("errorifexists").parquet(
+        os.path.join(folder, f"{name}.parquet"))
