@@ -8,6 +8,7 @@ one block per task and one text file per block.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -124,7 +125,8 @@ def coefficient_export(spark: SparkSession, data_dir: str, out_root: str | None
     lines = _lines(blocks).select(
         "spec_id", "block_id", "target",
         F.concat(F.col("block_id").cast("string"), F.lit(","), F.col("body")).alias("line"))
-    staged = f"{root}/_lines"
+    run = f"{root}/_runs/{uuid.uuid4().hex[:12]}"
+    staged = f"{run}/lines"
     lines.write.mode("errorifexists").parquet(staged)
     written = spark.read.parquet(staged)
     refused = (specs.join(writers.select("spec_id"), "spec_id", "left_anti")
@@ -133,7 +135,7 @@ def coefficient_export(spark: SparkSession, data_dir: str, out_root: str | None
                        .when(F.col("n_blocks") < 1, "no_blocks")
                        .when(F.col("spec_id").isin(taken) if taken else F.lit(False), "path_exists")
                        .otherwise("shared_path").alias("reason")))
-    refused.write.mode("errorifexists").parquet(f"{root}/_refused")
+    refused.write.mode("errorifexists").parquet(f"{run}/refused")
     per_target = written.groupBy("target").agg(F.count(F.lit(1)).alias("blocks")).collect()
 
     def write_one(target: str, n_blocks: int) -> None:
@@ -180,6 +182,6 @@ def read_coefficient_lines(spark: SparkSession, data_dir: str, out_root: str | N
           & F.forall("nums", lambda x: x.isNotNull()) & (F.size("nums") == F.col("p")))
     good = lines.filter(ok)
     lines.filter(~F.coalesce(ok, F.lit(False))).select("spec_id", "value").write.mode(
-        "errorifexists").parquet(f"{root}/_quarantine")
+        "errorifexists").parquet(f"{root}/_runs/{uuid.uuid4().hex[:12]}/quarantine")
     out = good.select("spec_id", "block_id", F.posexplode("nums").alias("i", "v"))
     return out.select("spec_id", "block_id", F.col("i").cast("bigint").alias("i"), "v")
