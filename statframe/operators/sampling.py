@@ -64,12 +64,16 @@ def _binom_log(x: np.ndarray, n: np.ndarray, k: np.ndarray) -> np.ndarray:
     return np.where(inside, k * np.log(safe) + (n - k) * np.log1p(-safe), -np.inf)
 
 
-def _target_for(n: np.ndarray, k: np.ndarray):
+def _target_for(n: np.ndarray, k: np.ndarray, log_density=None):
     """A log-target function of (x, idx) specialised once per group of chains.
 
+    ``log_density(x, n, k)``, when given, replaces the built-in targets; it
+    receives the states and the matching ``n`` and ``k`` of the live chains.
     Callers run it under ``np.errstate(all="ignore")``; IEEE results (inf,
     NaN) are exactly what the acceptance rules expect.
     """
+    if log_density is not None:
+        return lambda x, idx: np.asarray(log_density(x, n[idx], k[idx]), dtype=np.float64)
     poly = np.isnan(n)
     if poly.all():
         return lambda x, idx: _poly_log(x)
@@ -107,7 +111,7 @@ def _live(first: np.ndarray, last: np.ndarray, t: int) -> np.ndarray | slice:
     return slice(None) if live.all() else np.nonzero(live)[0]
 
 
-def _metropolis_group(keys, x, first, last, scale, stream, n, k, key_name):
+def _metropolis_group(keys, x, first, last, scale, stream, n, k, key_name, log_density=None):
     """Advance chains from iter ``first`` to ``last`` (exclusive), all at once.
 
     The random numbers do not depend on the chain state, so the normals and
@@ -115,7 +119,7 @@ def _metropolis_group(keys, x, first, last, scale, stream, n, k, key_name):
     """
     t0, t1 = int(first.min()), int(last.max())
     out = np.full((len(keys), t1 - t0), np.nan)
-    target = _target_for(n, k)
+    target = _target_for(n, k, log_density)
     every = slice(None)
     with np.errstate(all="ignore"):
         u0, u1 = _grid(stream, t0, t1, 0), _grid(stream, t0, t1, 1)
@@ -138,13 +142,13 @@ def _metropolis_group(keys, x, first, last, scale, stream, n, k, key_name):
     return _emit(keys, out, first, last, t0, key_name)
 
 
-def _slice_group(keys, x, first, last, width, fixed, stream, n, k, key_name):
+def _slice_group(keys, x, first, last, width, fixed, stream, n, k, key_name, log_density=None):
     """Advance slice chains step by step; the shrink loop runs only where needed."""
     m = len(keys)
     t0, t1 = int(first.min()), int(last.max())
     out = np.full((m, t1 - t0), np.nan)
     failed = np.zeros(m, dtype=bool)
-    target = _target_for(n, k)
+    target = _target_for(n, k, log_density)
     with np.errstate(all="ignore"):
         log_h = np.log(_grid(stream, t0, t1, 0))
         g1 = _grid(stream, t0, t1, 1)
@@ -226,7 +230,7 @@ def _prepare(chains: DataFrame, key: str, partitions: int | None) -> DataFrame:
 
 
 def metropolis_draws(chains: DataFrame, key: str = "chain_id", partitions: int | None = None,
-                     max_cells: int = MAX_CELLS) -> DataFrame:
+                     max_cells: int = MAX_CELLS, log_density=None) -> DataFrame:
     """Gaussian random-walk Metropolis-Hastings draws for every chain row.
 
     ``chains`` columns: ``key``, ``start`` (the state before the first step),
@@ -235,7 +239,8 @@ def metropolis_draws(chains: DataFrame, key: str = "chain_id", partitions: int |
     selects the polynomial target) and optionally ``first_iter`` (default 0)
     to continue a chain.  Step t proposes y = x + scale * Z and moves when
     g(y)/g(x) >= 1 or a uniform falls below it; row ``iter`` t holds the
-    state after step t.  Output: ``key``, ``iter``, ``x``.
+    state after step t.  ``log_density(x, n, k)`` (NumPy arrays in and out)
+    replaces the built-in targets when given.  Output: ``key``, ``iter``, ``x``.
     """
     if "first_iter" not in chains.columns:
         chains = chains.withColumn("first_iter", F.lit(0).cast("bigint"))
@@ -261,13 +266,13 @@ def metropolis_draws(chains: DataFrame, key: str = "chain_id", partitions: int |
                     pdf["scale"].to_numpy(np.float64)[g],
                     pdf["stream"].to_numpy(np.int64)[g].astype(np.uint64),
                     pdf["n"].to_numpy(np.float64, na_value=np.nan)[g],
-                    pdf["k"].to_numpy(np.float64, na_value=np.nan)[g], key)
+                    pdf["k"].to_numpy(np.float64, na_value=np.nan)[g], key, log_density)
 
     return _prepare(cols, "key", partitions).mapInPandas(run, DRAWS_SCHEMA.format(key=key))
 
 
 def slice_draws(chains: DataFrame, key: str = "chain_id", partitions: int | None = None,
-                max_cells: int = MAX_CELLS) -> DataFrame:
+                max_cells: int = MAX_CELLS, log_density=None) -> DataFrame:
     """Shrinkage slice-sampling draws for every chain row.
 
     ``chains`` columns as for :func:`metropolis_draws`, with ``scale`` the
@@ -304,7 +309,7 @@ def slice_draws(chains: DataFrame, key: str = "chain_id", partitions: int | None
                     pdf["scale"].to_numpy(np.float64)[g], pdf["fixed"].to_numpy(bool)[g],
                     pdf["stream"].to_numpy(np.int64)[g].astype(np.uint64),
                     pdf["n"].to_numpy(np.float64, na_value=np.nan)[g],
-                    pdf["k"].to_numpy(np.float64, na_value=np.nan)[g], key)
+                    pdf["k"].to_numpy(np.float64, na_value=np.nan)[g], key, log_density)
 
     return _prepare(cols, "key", partitions).mapInPandas(run, DRAWS_SCHEMA.format(key=key))
 

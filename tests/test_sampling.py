@@ -205,3 +205,14 @@ def test_chain_resume_completes_stopped_chains(spark, sf001, scratch):
     assert bad.count() == 0
     assert new.count() > 0
     assert chain_jobs.chain_resume(spark, sf001, out).count() == 0
+
+
+def test_custom_log_density(spark):
+    """A standard normal target supplied by the caller."""
+    rows = [(c, 0.0, 3000, 1.0, 5, None, None, "fixed") for c in range(24)]
+    chains = chains_df(spark, rows)
+    normal = lambda x, n, k: -0.5 * x * x
+    for draws in (metropolis_draws(chains, log_density=normal),
+                  slice_draws(chains, log_density=normal)):
+        m = draws.filter("iter >= 500").agg(F.avg("x"), F.var_samp("x")).first()
+        assert abs(m[0]) < 0.15 and abs(m[1] - 1.0) < 0.15
