@@ -8,14 +8,15 @@ one block per task and one text file per block.
 
 from __future__ import annotations
 
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statframe.functions.formatting import format_double_udf
-from statframe.operators import vectors as vec
+from statframe.functions.formatting import format_double
 from statframe.session import scratch_path
 from statframe.sources.files import exists
 from statframe.sources.tables import read_table
@@ -23,21 +24,14 @@ from statframe.sources.text import read_text_folder
 
 # Output folders written at the same time by the export.
 WRITE_THREADS = 16
+# Largest spec table an export reads into its plan.
+MAX_SPECS = 10_000
 
 
 def _specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "coef_specs")
 
 
-def _target(root: str | None) -> Column:
-    """Where a spec writes: its output_path, or that path's path part under ``root``."""
-    if root is None:
-        return F.col("output_path")
-    path = F.regexp_replace(F.col("output_path"), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*", "")
-    return F.concat(F.lit(root.rstrip("/")), F.when(path.startswith("/"), path)
-                    .otherwise(F.concat(F.lit("/"), path)))
-
-
 def _length() -> Column:
     return (F.col("n_col_blocks").cast("bigint") * F.col("block_width").cast("bigint"))
 
@@ -65,17 +59,36 @@ WHERE value IS NOT NULL
 """
 
 
+def _spec_rows(spark: SparkSession, data_dir: str, condition: Column) -> list:
+    """The specs matching ``condition``: a configuration table, read with a size check."""
+    rows = (_specs(spark, data_dir).filter(condition).orderBy("spec_id")
+            .limit(MAX_SPECS + 1).collect())
+    if len(rows) > MAX_SPECS:
+        raise ValueError(f"more than {MAX_SPECS} export specs; split the spec table")
+    return rows
+
+
+def _blocks(spark: SparkSession, spec) -> DataFrame:
+    """Block ids 0..n_blocks-1 of one spec, exactly one per partition."""
+    n = int(spec.n_blocks)
+    return spark.range(0, n, 1, n).select(F.lit(spec.spec_id).cast("bigint").alias("spec_id"),
+                                          F.col("id").alias("block_id"))
+
+
+def _union(frames: list[DataFrame], schema: str, spark: SparkSession) -> DataFrame:
+    if not frames:
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, frames)
+
+
 def block_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Block ids 0..n_blocks-1 of every spec, one block per partition.
+    """Block ids 0..n_blocks-1 of every spec with n_blocks >= 1, one block per task.
 
-    Blocks are range-partitioned by (spec_id, block_id) into as many
-    partitions as there are blocks, so each block is handled by its own task.
+    Each spec's blocks are a range with as many partitions as blocks, so
+    every block is its own partition and is processed by its own task.
     """
-    specs = _specs(spark, data_dir).filter(F.col("n_blocks") >= 1)
-    blocks = specs.select("spec_id", F.explode(F.sequence(
-        F.lit(0).cast("bigint"), F.col("n_blocks").cast("bigint") - 1)).alias("block_id"))
-    total = specs.agg(F.sum("n_blocks")).first()[0] or 0
-    return blocks.repartitionByRange(max(int(total), 1), "spec_id", "block_id")
+    specs = _spec_rows(spark, data_dir, F.col("n_blocks") >= 1)
+    return _union([_blocks(spark, s) for s in specs], "spec_id bigint, block_id bigint", spark)
 
 
 BLOCK_INDEX_SQL = """
@@ -84,18 +97,62 @@ WHERE n_blocks >= 1
 """
 
 
-def _lines(specs: DataFrame) -> DataFrame:
-    """The export line of every valid spec, built from two printed values.
+def _spec_lines(spark: SparkSession, spec) -> DataFrame:
+    """The export lines of one valid spec, one block per partition.
 
-    A spec's vector holds only ``value`` and 0.0, so each spec prints one
-    number and the line is assembled by repeating it: no per-entry work.
+    The vector holds only ``value`` and 0.0, so the spec's value is printed
+    once and each block's line repeats it: no per-entry work.
     """
-    p = _length()
-    nz = F.least(F.greatest(F.col("n_nonzero").cast("bigint"), F.lit(0)), p)
-    printed = specs.withColumn("txt", format_double_udf(F.col("value")))
-    body = F.array_join(F.concat(F.array_repeat(F.col("txt"), nz.cast("int")),
-                                 F.array_repeat(F.lit("0.0"), (p - nz).cast("int"))), " ")
-    return printed.withColumn("body", body)
+    p = int(spec.n_col_blocks) * int(spec.block_width)
+    nz = min(max(int(spec.n_nonzero), 0), max(p, 0))
+    body = F.array_join(F.concat(F.array_repeat(F.lit(format_double(spec.value)), nz),
+                                 F.array_repeat(F.lit("0.0"), max(p, 0) - nz)), " ")
+    blocks = _blocks(spark, spec)
+    return blocks.select("spec_id", "block_id",
+                         F.concat(F.col("block_id").cast("string"), F.lit(","), body).alias("line"))
+
+
+def _target_of(path: str, root: str | None) -> str:
+    if root is None:
+        return path
+    rest = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*", "", path)
+    return root.rstrip("/") + ("" if rest.startswith("/") else "/") + rest
+
+
+def _export(spark: SparkSession, data_dir: str, root: str, in_place: bool):
+    """Write the export; return the written lines and the (spec, folder) pairs."""
+    valid = _spec_rows(spark, data_dir, F.col("value").isNotNull() & (F.col("n_blocks") >= 1))
+    first: dict[str, object] = {}
+    refused = []
+    for spec in valid:
+        if spec.output_path in first:
+            refused.append((spec.spec_id, spec.output_path, "shared_path"))
+        else:
+            first[spec.output_path] = spec
+    writers = []
+    for path, spec in first.items():
+        target = _target_of(path, None if in_place else root)
+        if exists(spark, target):
+            refused.append((spec.spec_id, path, "path_exists"))
+        else:
+            writers.append((spec, target))
+
+    def write_one(item) -> None:
+        spec, target = item
+        _spec_lines(spark, spec).select(F.col("line").alias("value")).write.mode(
+            "errorifexists").text(target)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(WRITE_THREADS, len(writers)))) as pool:
+        for _ in pool.map(write_one, writers):
+            pass
+    run = f"{root}/_runs/{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame(refused, "spec_id bigint, output_path string, reason string") \
+        .write.mode("errorifexists").parquet(f"{run}/refused")
+    spark.createDataFrame([(s.spec_id, t) for s, t in writers], "spec_id bigint, folder string") \
+        .write.mode("errorifexists").parquet(f"{run}/written")
+    lines = _union([_spec_lines(spark, s) for s, _ in writers],
+                   "spec_id bigint, block_id bigint, line string", spark)
+    return lines, [(s.spec_id, t) for s, t in writers]
 
 
 def coefficient_export(spark: SparkSession, data_dir: str, out_root: str | None = None,
@@ -104,72 +161,34 @@ def coefficient_export(spark: SparkSession, data_dir: str, out_root: str | None
 
     Valid specs have a non-null value and n_blocks >= 1.  When valid specs
     share an output_path only the smallest spec_id writes; the others, like
-    specs whose path already exists, are refused and reported.  Each block is
-    one task and one text file.  With ``in_place`` the folders are the specs'
-    output paths; otherwise each path's path part is placed under
-    ``out_root`` (a fresh folder under the checkpoint root by default).
+    specs whose folder already exists, are refused and reported in the run's
+    ``refused`` table.  Each block is one task and one text file.  With
+    ``in_place`` the folders are the specs' output paths; otherwise each
+    path's path part is placed under ``out_root`` (by default a fresh folder
+    under the checkpoint root).  The folder jobs run concurrently.
     """
     root = out_root or scratch_path(spark, "coefficient_export")
-    specs = _specs(spark, data_dir)
-    valid = specs.filter(F.col("value").isNotNull() & (F.col("n_blocks") >= 1))
-    first = Window.partitionBy("output_path").orderBy("spec_id")
-    ranked = valid.withColumn("rank", F.row_number().over(first))
-    writers = ranked.filter(F.col("rank") == 1).drop("rank")
-    writers = writers.withColumn("target", _target(None if in_place else root))
-    taken = [r.spec_id for r in writers.select("spec_id", "target").collect()
-             if exists(spark, r.target)]
-    writers = writers.filter(~F.col("spec_id").isin(taken)) if taken else writers
-    blocks = writers.select("spec_id", "target", "n_col_blocks", "block_width", "n_nonzero", "value",
-                            F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                 F.col("n_blocks").cast("bigint") - 1)).alias("block_id"))
-    lines = _lines(blocks).select(
-        "spec_id", "block_id", "target",
-        F.concat(F.col("block_id").cast("string"), F.lit(","), F.col("body")).alias("line"))
-    run = f"{root}/_runs/{uuid.uuid4().hex[:12]}"
-    staged = f"{run}/lines"
-    lines.write.mode("errorifexists").parquet(staged)
-    written = spark.read.parquet(staged)
-    refused = (specs.join(writers.select("spec_id"), "spec_id", "left_anti")
-               .select("spec_id", "output_path",
-                       F.when(F.col("value").isNull(), "null_value")
-                       .when(F.col("n_blocks") < 1, "no_blocks")
-                       .when(F.col("spec_id").isin(taken) if taken else F.lit(False), "path_exists")
-                       .otherwise("shared_path").alias("reason")))
-    refused.write.mode("errorifexists").parquet(f"{run}/refused")
-    per_target = written.groupBy("target").agg(F.count(F.lit(1)).alias("blocks")).collect()
-
-    def write_one(target: str, n_blocks: int) -> None:
-        one = written.filter(F.col("target") == target)
-        (one.repartitionByRange(n_blocks, "block_id").select(F.col("line").alias("value"))
-         .write.mode("errorifexists").text(target))
-
-    # One small job per output folder; the jobs run concurrently on the cluster.
-    with ThreadPoolExecutor(max_workers=max(1, min(WRITE_THREADS, len(per_target)))) as pool:
-        for _ in pool.map(lambda r: write_one(r.target, r.blocks), per_target):
-            pass
-    return written.select("spec_id", "block_id", "line")
+    return _export(spark, data_dir, root, in_place)[0]
 
 
 def read_coefficient_lines(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Read the exported folders back and parse each line into positions and values.
+    """Export the specs, read the folders back and parse each line into values.
 
-    Lines that do not parse, or whose length differs from the spec's, are
-    written to the run's quarantine.  Output: spec_id, block_id, i, v.
+    Each folder is read as text with one string column; every line
+    '<block_id>,<v0> <v1> ...' becomes one row per value.  Lines that do not
+    parse, or whose length differs from the spec's, are written to the run's
+    quarantine.  Output: spec_id, block_id, i, v.
     """
     root = out_root or scratch_path(spark, "coefficient_export")
-    written = coefficient_export(spark, data_dir, root)
-    targets = written.select("spec_id").distinct().join(
-        _specs(spark, data_dir).select("spec_id", "output_path", "n_col_blocks", "block_width"),
-        "spec_id")
-    folders = [(r.spec_id, r.target) for r in targets.select("spec_id", _target(root).alias("target"))
-               .collect()]
+    folders = _export(spark, data_dir, root, False)[1]
+    if not folders:
+        return spark.createDataFrame([], "spec_id bigint, block_id bigint, i bigint, v double")
     text = read_text_folder(spark, [f for _, f in folders], with_source=True)
-    by_folder = spark.createDataFrame(folders, "spec_id bigint, folder string")
-    text = text.withColumn("folder", F.regexp_extract("source_file", r"^(.*)/[^/]+$", 1))
-    norm = F.regexp_replace("folder", "^file:(//)?", "")
-    text = text.withColumn("folder_key", norm)
-    by_folder = by_folder.withColumn("folder_key", F.regexp_replace("folder", "^file:(//)?", ""))
-    tagged = text.join(by_folder.select("spec_id", "folder_key"), "folder_key")
+    norm = lambda c: F.regexp_replace(c, "^file:(//)?", "")
+    by_folder = spark.createDataFrame(folders, "spec_id bigint, folder string").select(
+        "spec_id", norm(F.col("folder")).alias("folder_key"))
+    text = text.withColumn("folder_key", norm(F.regexp_extract("source_file", r"^(.*)/[^/]+$", 1)))
+    tagged = text.join(by_folder, "folder_key")
     comma = F.instr("value", ",")
     nums = F.transform(F.split(F.expr("substring(value, instr(value, ',') + 1)"), " ", -1),
                        lambda t: t.try_cast("double"))
@@ -180,8 +199,7 @@ def read_coefficient_lines(spark: SparkSession, data_dir: str, out_root: str | N
         "spec_id", (F.col("n_col_blocks").cast("bigint") * F.col("block_width")).alias("p")), "spec_id")
     ok = (F.col("block_id").isNotNull() & F.col("nums").isNotNull()
           & F.forall("nums", lambda x: x.isNotNull()) & (F.size("nums") == F.col("p")))
-    good = lines.filter(ok)
     lines.filter(~F.coalesce(ok, F.lit(False))).select("spec_id", "value").write.mode(
         "errorifexists").parquet(f"{root}/_runs/{uuid.uuid4().hex[:12]}/quarantine")
-    out = good.select("spec_id", "block_id", F.posexplode("nums").alias("i", "v"))
+    out = lines.filter(ok).select("spec_id", "block_id", F.posexplode("nums").alias("i", "v"))
     return out.select("spec_id", "block_id", F.col("i").cast("bigint").alias("i"), "v")
