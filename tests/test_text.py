@@ -155,3 +155,13 @@ def test_text_roundtrip_keeps_every_line(spark, sf001):
 def test_text_jobs_match_sql(spark, sf001, job):
     assert_same(getattr(text_jobs, job)(spark, sf001), sf001,
                 getattr(text_jobs, job.upper() + "_SQL"))
+
+
+def test_clean_lines_quarantine(spark, scratch):
+    data = _odd_lines_dir(spark, scratch)
+    out = f"{scratch}/clean-run"
+    text_jobs.clean_text_lines(spark, data, out)
+    quarantined = [(r.file_path, r.line_no) for r in text_jobs.clean_lines_quarantine(spark, out).collect()]
+    assert quarantined == [("f2", 2)]
+    again = sorted(text_jobs.clean_text_lines(spark, data, out).collect())
+    assert len(again) == 5
