@@ -21,16 +21,26 @@ from statframe.operators.latest import latest_per_key
 MATRIX_KEYS = ["matrix_id", "i", "j"]
 
 
+def per_cell(cells: DataFrame) -> DataFrame:
+    """One row per (matrix_id, i, j) with its value and number of copies.
+
+    Repeated cells are identical copies.  The report and the distinct cells
+    both derive from this one aggregate, so Spark shuffles the cells once and
+    reuses the exchange.
+    """
+    return cells.groupBy(*MATRIX_KEYS).agg(
+        F.count(F.lit(1)).alias("copies"), F.first("v").alias("v"))
+
+
 def distinct_cells(cells: DataFrame) -> DataFrame:
-    return cells.dropDuplicates(MATRIX_KEYS)
+    return per_cell(cells).select(*MATRIX_KEYS, "v")
 
 
 def cell_report(cells: DataFrame) -> DataFrame:
     """Per matrix: rows, cells, m, n, missing, negative, null and NaN cells, valid."""
-    per_cell = cells.groupBy(*MATRIX_KEYS).agg(
-        F.count(F.lit(1)).alias("copies"), F.first("v").alias("v"))
+    per_cell_rows = per_cell(cells)
     neg = (F.col("i") < 0) | (F.col("j") < 0)
-    agg = per_cell.groupBy("matrix_id").agg(
+    agg = per_cell_rows.groupBy("matrix_id").agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("cells"),
         (F.max("i") + 1).alias("m"), (F.max("j") + 1).alias("n"),

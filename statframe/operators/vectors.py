@@ -14,15 +14,24 @@ from pyspark.sql import functions as F
 from statframe.functions.formatting import format_double_udf
 
 
+def per_position(vectors: DataFrame) -> DataFrame:
+    """One row per (vector_id, i) with its value and number of copies.
+
+    Repeated positions are identical copies; the report and the distinct
+    rows share this aggregate, so the vectors are shuffled once.
+    """
+    return vectors.groupBy("vector_id", "i").agg(
+        F.count(F.lit(1)).alias("copies"), F.first("v").alias("v"))
+
+
 def distinct_positions(vectors: DataFrame) -> DataFrame:
     """Repeated (vector_id, i) rows are identical copies: keep one of each."""
-    return vectors.dropDuplicates(["vector_id", "i"])
+    return per_position(vectors).select("vector_id", "i", "v")
 
 
 def vector_report(vectors: DataFrame) -> DataFrame:
     """Per vector: rows, positions, length, missing, negative, null and NaN values, valid."""
-    per_pos = vectors.groupBy("vector_id", "i").agg(
-        F.count(F.lit(1)).alias("copies"), F.first("v", ignorenulls=False).alias("v"))
+    per_pos = per_position(vectors)
     agg = per_pos.groupBy("vector_id").agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("positions"),
