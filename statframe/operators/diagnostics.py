@@ -2,8 +2,7 @@
 
 A draws table has one row per (key, iter).  Every diagnostic here is written
 as joins and grouped aggregates that combine partially before a shuffle, so
-a chain holding a large share of all draws is never gathered into one task,
-except the exact quantiles, which need each chain's draws in sorted order.
+a chain holding a large share of all draws is never gathered into one task.
 """
 
 from __future__ import annotations
@@ -42,16 +41,31 @@ def chain_summary(draws: DataFrame, key: str = "chain_id") -> DataFrame:
                       "variance", "min_x", "max_x", rate.alias("acceptance_rate"))
 
 
-def exact_quantiles(draws: DataFrame, probs: dict[str, float], key: str = "chain_id") -> DataFrame:
+def exact_quantiles(draws: DataFrame, probs: dict[str, float], key: str = "chain_id",
+                    partitions: int | None = None) -> DataFrame:
     """Per key, the draw at 1-based rank ceil(q N) (rank 1 when that is 0).
 
-    Ranks come from one sort per key (a window), which spills to disk rather
-    than holding a chain in memory.
+    Draws are range-partitioned on (key, x) and sorted within partitions, so
+    a long chain is spread over many tasks.  Row numbers within a sorted
+    partition are contiguous, and per (key, partition) counts give each
+    partition's rank offset, so every draw gets its exact rank without a
+    task ever holding a whole chain.
     """
-    w_sorted = Window.partitionBy(key).orderBy("x")
-    w_all = Window.partitionBy(key)
-    ranked = draws.select(key, "x", F.row_number().over(w_sorted).alias("rk"),
-                          F.count(F.lit(1)).over(w_all).alias("n"))
+    spark = draws.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (draws.select(key, "x").repartitionByRange(parts, key, "x")
+               .sortWithinPartitions(key, "x")
+               .select(key, "x", F.spark_partition_id().alias("pid"),
+                       F.monotonically_increasing_id().alias("row")))
+    pieces = ordered.groupBy(key, "pid").agg(F.count(F.lit(1)).alias("cnt"),
+                                            F.min("row").alias("first_row"))
+    before = Window.partitionBy(key).orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select(key, "pid", "first_row",
+                           F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("offset"),
+                           F.sum("cnt").over(Window.partitionBy(key)).alias("n"))
+    ranked = ordered.join(pieces, [key, "pid"]).select(
+        key, "x", "n", (F.col("offset") + F.col("row") - F.col("first_row") + 1).alias("rk"))
+
     def target(q: float):
         return F.greatest(F.lit(1), F.ceil(F.lit(q) * F.col("n")).cast("bigint"))
     wanted = None

@@ -42,3 +42,23 @@ def test_effective_sample_size_is_bounded(spark, sf001):
     assert rows
     for r in rows:
         assert r.ess is None or 0 < r.ess <= r.n
+
+
+def test_exact_quantiles_with_a_hot_chain(spark):
+    """One chain holds most draws (with ties); others hold one to three."""
+    import random
+
+    from statframe.operators.diagnostics import exact_quantiles
+
+    rnd = random.Random(7)
+    rows = [(1, i, float(rnd.randint(0, 50))) for i in range(3000)]
+    rows += [(2, 0, 0.5), (3, 0, 2.0), (3, 1, 1.0), (4, 0, -1.0), (4, 1, -1.0), (4, 2, 3.0)]
+    draws = spark.createDataFrame(rows, "chain_id bigint, iter bigint, x double")
+    probs = {"q05": 0.05, "q50": 0.5, "q95": 0.95}
+    got = {r.chain_id: r for r in exact_quantiles(draws, probs, partitions=7).collect()}
+    for cid in {r[0] for r in rows}:
+        xs = sorted(r[2] for r in rows if r[0] == cid)
+        n = len(xs)
+        want = [xs[max(1, math.ceil(q * n)) - 1] for q in probs.values()]
+        assert got[cid].n == n
+        assert [got[cid].q05, got[cid].q50, got[cid].q95] == want
