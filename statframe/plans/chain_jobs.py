@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from statframe.functions.rng import stream_id
 from statframe.operators.sampling import FAILED_ITER, metropolis_draws, slice_draws
-from statframe.plans.draw_jobs import stored_draws_frame
+from statframe.plans.draw_jobs import STORED_DRAWS_CTE, stored_draws_frame
 from statframe.plans.trial_jobs import unit_counts_frame
 from statframe.session import scratch_path
 from statframe.sources.files import committed_folders, exists
@@ -281,3 +281,59 @@ def chain_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     attempt = f"{out}/draws/attempt={uuid.uuid4().hex[:12]}"
     metropolis_draws(chains, "chain_id", spark.sparkContext.defaultParallelism).write.parquet(attempt)
     return spark.read.parquet(attempt)
+
+
+def slice_chain_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid slice chains of the registry that exceeded the try limit in some step.
+
+    Runs the slice job and returns its failure report: chain_id and the
+    chain's settings.  Such chains have no rows in the draws table.
+    """
+    out = out_dir or scratch_path(spark, "slice_chains")
+    slice_chain_job(spark, data_dir, out).count()
+    failed = spark.read.parquet(f"{out}/failed")
+    specs = spark.read.parquet(f"{out}/specs")
+    return failed.join(specs, "chain_id").select("chain_id", "unit_id", "start", "iterations",
+                                                 "width", "bracket", "seed")
+
+
+def chain_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Progress of every registered chain against its stored draws.
+
+    One row per chain_specs row: sampler, valid, reason, iterations, stored
+    (stored iters), last_iter, and status: ``invalid`` for quarantined
+    specs; ``not_started`` without stored draws; ``gaps`` when the stored
+    iters are not 0..last_iter; ``complete`` when they are 0..iterations-1;
+    ``resumable`` when they stop short of that; ``overrun`` when they go past.
+    """
+    specs = _specs(spark, data_dir).select("chain_id", "sampler", "valid", "reason", "iterations")
+    shape = stored_draws_frame(read_table(spark, data_dir, "chain_draws")).groupBy("chain_id").agg(
+        F.count(F.lit(1)).alias("stored"), F.min("iter").alias("lo"), F.max("iter").alias("last_iter"))
+    joined = specs.join(shape, "chain_id", "left")
+    contiguous = (F.col("lo") == 0) & (F.col("stored") == F.col("last_iter") + 1)
+    status = (F.when(~F.col("valid"), "invalid")
+              .when(F.col("stored").isNull(), "not_started")
+              .when(~contiguous, "gaps")
+              .when(F.col("last_iter") == F.col("iterations") - 1, "complete")
+              .when(F.col("last_iter") < F.col("iterations") - 1, "resumable")
+              .otherwise("overrun"))
+    return joined.select("chain_id", "sampler", "valid", "reason", "iterations",
+                         F.coalesce("stored", F.lit(0)).cast("bigint").alias("stored"),
+                         "last_iter", status.alias("status"))
+
+
+CHAIN_PROGRESS_SQL = f"""
+WITH v AS ({CHAIN_SPECS_VALIDATE_SQL}),
+{STORED_DRAWS_CTE},
+shape AS (SELECT chain_id, count(*) AS stored, min(iter) AS lo, max(iter) AS last_iter
+          FROM stored GROUP BY chain_id)
+SELECT v.chain_id, v.sampler, v.valid, v.reason, c.iterations,
+       CAST(coalesce(s.stored, 0) AS BIGINT) AS stored, s.last_iter,
+       CASE WHEN NOT v.valid THEN 'invalid'
+            WHEN s.stored IS NULL THEN 'not_started'
+            WHEN NOT (s.lo = 0 AND s.stored = s.last_iter + 1) THEN 'gaps'
+            WHEN s.last_iter = c.iterations - 1 THEN 'complete'
+            WHEN s.last_iter < c.iterations - 1 THEN 'resumable'
+            ELSE 'overrun' END AS status
+FROM v JOIN chain_specs c USING (chain_id) LEFT JOIN shape s USING (chain_id)
+"""

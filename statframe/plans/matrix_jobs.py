@@ -419,3 +419,46 @@ EMBEDDING_COLUMN_MEANS_SQL = f"""
 WITH {EMBEDDING_DIM_CTE}
 SELECT CAST(j AS BIGINT) AS j, avg(v) AS mean FROM cells GROUP BY j
 """
+
+
+def matrix_rows_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity report per row-delivered matrix, over its current rows.
+
+    deliveries counts all delivered rows; rows the current ones; m is
+    max i + 1 and missing the row indices in 0..m-1 without a current row;
+    n_min and n_max the shortest and longest arrays; null_rows the rows with
+    a null element; nan_values the NaN elements; valid follows the rule the
+    row-matrix jobs use.
+    """
+    raw = _rows(spark, data_dir)
+    deliveries = raw.groupBy("matrix_id").agg(F.count(F.lit(1)).alias("deliveries"))
+    cur = mx.current_rows(raw)
+    stats = cur.groupBy("matrix_id").agg(
+        F.count(F.lit(1)).alias("rows"), (F.max("i") + 1).alias("m"),
+        F.count_if(F.col("i") >= 0).alias("nonneg"), F.min("i").alias("lo"),
+        F.min(F.size("values")).cast("bigint").alias("n_min"),
+        F.max(F.size("values")).cast("bigint").alias("n_max"),
+        F.count_if(F.exists("values", lambda x: x.isNull())).alias("null_rows"),
+        F.sum(F.size(F.filter("values", lambda x: F.isnan(x)))).cast("bigint").alias("nan_values"))
+    valid = mx.row_report(cur).select("matrix_id", "valid")
+    missing = F.greatest(F.lit(0), F.col("m") - F.col("nonneg")).cast("bigint")
+    return (stats.join(deliveries, "matrix_id").join(valid, "matrix_id")
+            .select("matrix_id", "deliveries", "rows", "m", missing.alias("missing"), "n_min",
+                    "n_max", "null_rows", "nan_values", "valid"))
+
+
+MATRIX_ROWS_VALIDATE_SQL = f"""
+WITH {CURRENT_ROWS_CTE},
+stats AS (
+  SELECT matrix_id, CAST(count(*) AS BIGINT) AS rows, max(i) + 1 AS m,
+         count(*) FILTER (WHERE i >= 0) AS nonneg, min(i) AS lo,
+         CAST(min(len(values)) AS BIGINT) AS n_min, CAST(max(len(values)) AS BIGINT) AS n_max,
+         CAST(count(*) FILTER (WHERE list_count(values) < len(values)) AS BIGINT) AS null_rows,
+         CAST(sum(len(list_filter(values, lambda x: isnan(x)))) AS BIGINT) AS nan_values
+  FROM cur GROUP BY matrix_id),
+d AS (SELECT matrix_id, CAST(count(*) AS BIGINT) AS deliveries FROM matrix_rows GROUP BY matrix_id)
+SELECT s.matrix_id, d.deliveries, s.rows, s.m, CAST(greatest(0, s.m - s.nonneg) AS BIGINT) AS missing,
+       s.n_min, s.n_max, s.null_rows, s.nan_values,
+       (s.lo = 0 AND s.rows = s.m AND s.n_min = s.n_max AND s.n_min >= 1 AND s.null_rows = 0) AS valid
+FROM stats s JOIN d USING (matrix_id)
+"""

@@ -23,11 +23,11 @@ CASES = [
     (draw_jobs, "chain_draws_merge"), (draw_jobs, "first_draws"), (draw_jobs, "thin_draws"),
     (draw_jobs, "chain_summary"), (draw_jobs, "posterior_interval_per_chain"),
     (draw_jobs, "pooled_draw_moments"), (draw_jobs, "split_rhat"),
-    (chain_jobs, "chain_specs_validate"),
+    (chain_jobs, "chain_specs_validate"), (chain_jobs, "chain_progress"),
     (export_jobs, "coefficient_table"), (export_jobs, "block_index"),
     (vector_jobs, "vector_validate"), (vector_jobs, "vector_to_matrix"),
     (vector_jobs, "outer_sum_job"), (vector_jobs, "outer_product_job"),
-    (matrix_jobs, "matrix_validate"), (matrix_jobs, "matrix_transpose"), (matrix_jobs, "matrix_gram"),
+    (matrix_jobs, "matrix_validate"), (matrix_jobs, "matrix_rows_validate"), (matrix_jobs, "matrix_transpose"), (matrix_jobs, "matrix_gram"),
     (matrix_jobs, "matrix_square"), (matrix_jobs, "matrix_symmetrize"),
     (matrix_jobs, "column_means_cells"), (matrix_jobs, "matrix_to_rows"),
     (matrix_jobs, "matrix_rows_upsert"), (matrix_jobs, "matrix_from_rows"),
