@@ -154,8 +154,9 @@ def _write_run(spark: SparkSession, data_dir: str, sampler: str, out: str) -> Da
     staged = f"{out}/draws"
     _draws_for(chains, parts).write.mode("errorifexists").parquet(staged)
     result = spark.read.parquet(staged)
-    result.filter(F.col("iter") == FAILED_ITER).select("chain_id").write.mode(
-        "overwrite").parquet(f"{out}/failed")
+    if sampler == "slice":
+        result.filter(F.col("iter") == FAILED_ITER).select("chain_id").write.mode(
+            "overwrite").parquet(f"{out}/failed")
     return result.filter(F.col("iter") != FAILED_ITER)
 
 

@@ -150,9 +150,29 @@ def _export(spark: SparkSession, data_dir: str, root: str, in_place: bool):
         .write.mode("errorifexists").parquet(f"{run}/refused")
     spark.createDataFrame([(s.spec_id, t) for s, t in writers], "spec_id bigint, folder string") \
         .write.mode("errorifexists").parquet(f"{run}/written")
-    lines = _union([_spec_lines(spark, s) for s, _ in writers],
-                   "spec_id bigint, block_id bigint, line string", spark)
-    return lines, [(s.spec_id, t) for s, t in writers]
+    return _written_lines(spark, [s for s, _ in writers]), [(s.spec_id, t) for s, t in writers]
+
+
+def _written_lines(spark: SparkSession, specs: list) -> DataFrame:
+    """The lines of the written specs from one small frame of their settings.
+
+    The frame has one row per spec (at most ``MAX_SPECS``); blocks come from
+    exploding a sequence, so the result is one short stage, not one job per spec.
+    """
+    rows = []
+    for spec in specs:
+        p = max(int(spec.n_col_blocks) * int(spec.block_width), 0)
+        nz = min(max(int(spec.n_nonzero), 0), p)
+        rows.append((spec.spec_id, int(spec.n_blocks), p, nz, format_double(spec.value)))
+    frame = spark.createDataFrame(rows, "spec_id bigint, n_blocks int, p int, nz int, txt string")
+    body = F.array_join(F.concat(F.array_repeat("txt", F.col("nz")),
+                                 F.array_repeat(F.lit("0.0"), F.col("p") - F.col("nz"))), " ")
+    blocks = frame.select("spec_id", F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                          (F.col("n_blocks") - 1).cast("bigint")))
+                          .alias("block_id"), body.alias("body"))
+    return blocks.select("spec_id", "block_id",
+                         F.concat(F.col("block_id").cast("string"), F.lit(","), F.col("body"))
+                         .alias("line"))
 
 
 def coefficient_export(spark: SparkSession, data_dir: str, out_root: str | None = None,
