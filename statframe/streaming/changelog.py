@@ -15,7 +15,6 @@ import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from statframe.operators.latest import latest_per_key
 from statframe.sources.files import exists

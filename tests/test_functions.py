@@ -58,7 +58,7 @@ def test_format_double_round_trips_with_shortest_digits(x):
     assert ("E" in text) == (ax != 0 and not (1e-3 <= ax < 1e7))
 
 
-def test_generator_reference_values(spark):
+def test_generator_known_values(spark):
     sid = spark.range(1).select(stream_id(F.lit(42), F.lit(0)).alias("s")).first().s
     assert sid == 761537681252206945
     assert sid == int(hashlib.md5(b"42:0").hexdigest()[:15], 16)
