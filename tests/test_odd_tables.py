@@ -17,7 +17,7 @@ CASES = [
     (text_jobs, "line_count_report"), (text_jobs, "document_line_counts"),
     (text_jobs, "clean_text_lines"), (text_jobs, "filter_contains"),
     (text_jobs, "count_containing_terms"), (text_jobs, "needle_counts_per_file"),
-    (text_jobs, "top_files_by_matches"),
+    (text_jobs, "top_files_by_matches"), (text_jobs, "line_stats_per_file"),
     (trial_jobs, "trials_upsert"), (trial_jobs, "unit_trial_counts"), (trial_jobs, "score_density"),
     (trial_jobs, "score_trial_amounts"), (trial_jobs, "attach_params"),
     (draw_jobs, "chain_draws_merge"), (draw_jobs, "first_draws"), (draw_jobs, "thin_draws"),

@@ -151,7 +151,8 @@ def test_text_roundtrip_keeps_every_line(spark, sf001):
 
 @pytest.mark.parametrize("job", ["line_count_report", "clean_text_lines", "filter_contains",
                                  "count_containing_terms", "needle_counts_per_file",
-                                 "top_files_by_matches", "document_line_counts"])
+                                 "top_files_by_matches", "document_line_counts",
+                                 "line_stats_per_file"])
 def test_text_jobs_match_sql(spark, sf001, job):
     assert_same(getattr(text_jobs, job)(spark, sf001), sf001,
                 getattr(text_jobs, job.upper() + "_SQL"))
