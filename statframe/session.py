@@ -15,9 +15,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "statframe", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Return a session with adaptive execution and UTC timestamps."""
+                  shuffle_partitions: int | None = None,
+                  rocksdb_state: bool = True) -> SparkSession:
+    """Return a session with adaptive execution and UTC timestamps.
+
+    Streaming state (one entry per line, trial or draw key) lives in RocksDB
+    by default, which keeps it on local disk rather than in executor memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -30,6 +38,8 @@ def build_session(app_name: str = "statframe", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     return builder.getOrCreate()
 
 
