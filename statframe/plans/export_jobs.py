@@ -26,6 +26,8 @@ from statframe.sources.text import read_text_folder
 WRITE_THREADS = 16
 # Largest spec table an export reads into its plan.
 MAX_SPECS = 10_000
+# Positions generated per task when a coefficient vector is expanded.
+POSITION_CHUNK = 1_000_000
 
 
 def _specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,17 +38,25 @@ def _length() -> Column:
     return (F.col("n_col_blocks").cast("bigint") * F.col("block_width").cast("bigint"))
 
 
-def coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def coefficient_table(spark: SparkSession, data_dir: str, chunk: int = POSITION_CHUNK) -> DataFrame:
     """Each spec's coefficient vector as (spec_id, i, v) rows.
 
-    Positions come from exploding a generated range per spec, so the work
-    is spread over the specs' partitions.
+    Positions are generated in chunks of ``chunk``: the chunk rows are
+    spread over as many partitions as there are chunks, and each task
+    expands its chunks, so a very long vector is built by many tasks.
     """
-    specs = _specs(spark, data_dir).filter(F.col("value").isNotNull())
-    p = _length()
-    rows = specs.filter(p > 0).select(
-        "spec_id", "value", "n_nonzero",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), p - 1)).alias("i"))
+    specs = _specs(spark, data_dir).filter(F.col("value").isNotNull() & (_length() > 0))
+    specs = specs.select("spec_id", "value", "n_nonzero", _length().alias("p"))
+    n_chunks = F.ceil(F.col("p") / F.lit(chunk)).cast("bigint")
+    chunks = specs.select("spec_id", "value", "n_nonzero", "p",
+                          F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks - 1)).alias("c"))
+    total = chunks.count()
+    if total == 0:
+        return spark.createDataFrame([], "spec_id bigint, i bigint, v double")
+    spread = chunks.repartition(int(total), "spec_id", "c")
+    start = F.col("c") * F.lit(chunk)
+    stop = F.least(F.col("p"), start + F.lit(chunk)) - 1
+    rows = spread.select("spec_id", "value", "n_nonzero", F.explode(F.sequence(start, stop)).alias("i"))
     v = F.when(F.col("i") < F.col("n_nonzero"), F.col("value")).otherwise(F.lit(0.0))
     return rows.select("spec_id", "i", v.alias("v"))
 

@@ -352,7 +352,9 @@ def matrix_rows_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     staged = f"{out}/_lines"
     lines.write.mode("errorifexists").parquet(staged)
     written = spark.read.parquet(staged)
-    (written.repartition("matrix_id").sortWithinPartitions("matrix_id", "i")
+    # Range partitioning on (matrix_id, i) splits a large matrix over several
+    # ordered part files in its folder instead of one task.
+    (written.repartitionByRange("matrix_id", "i").sortWithinPartitions("matrix_id", "i")
      .select(F.col("line").alias("value"), "matrix_id")
      .write.mode("errorifexists").partitionBy("matrix_id").text(f"{out}/text"))
     return written

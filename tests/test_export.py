@@ -80,3 +80,9 @@ def test_read_back_equals_coefficient_table(spark, scratch):
 def test_export_sql(spark, sf001):
     assert_same(export_jobs.coefficient_table(spark, sf001), sf001, export_jobs.COEFFICIENT_TABLE_SQL)
     assert_same(export_jobs.block_index(spark, sf001), sf001, export_jobs.BLOCK_INDEX_SQL)
+
+
+def test_coefficient_table_in_small_chunks(spark, scratch):
+    data = _specs_dir(spark, scratch)
+    whole = sorted(export_jobs.coefficient_table(spark, data).collect())
+    assert sorted(export_jobs.coefficient_table(spark, data, chunk=7).collect()) == whole
