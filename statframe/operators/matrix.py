@@ -137,3 +137,17 @@ def center(cells: DataFrame) -> DataFrame:
     means = column_means(cells)
     return (cells.join(means, ["matrix_id", "j"])
             .select("matrix_id", "i", "j", (F.col("v") - F.col("mean")).alias("v"), "m", "n"))
+
+
+def matrix_from_rows(df: DataFrame, id_col: str = "i", cols: list[str] | None = None,
+                     array_col: str | None = None) -> DataFrame:
+    """Cells (i, j, v) from numeric columns ``cols`` or one array column.
+
+    Values are widened to double; column order (or array position) gives j.
+    """
+    if array_col is not None:
+        values = F.col(array_col).cast("array<double>")
+    else:
+        values = F.array(*[F.col(c).cast("double") for c in (cols or [])])
+    out = df.select(F.col(id_col).cast("bigint").alias("i"), F.posexplode(values).alias("j", "v"))
+    return out.select("i", F.col("j").cast("bigint").alias("j"), "v")

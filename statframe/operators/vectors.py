@@ -99,3 +99,15 @@ def parse_lines(lines: DataFrame, key: str = "vector_id") -> tuple[DataFrame, Da
     rows = rows.select(key, F.col("i").cast("bigint").alias("i"), "v")
     bad = parsed.filter(~F.coalesce(ok, F.lit(False))).select("value")
     return rows, bad
+
+
+def vector_to_matrix(v: DataFrame, orient: str = "column", repeat: int = 1) -> DataFrame:
+    """Lift (i, v) to a column (n x repeat) or row (repeat x n) matrix of copies.
+
+    The copies come from exploding a literal sequence: no join.
+    """
+    copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(repeat - 1).cast("bigint")))
+    tiled = v.select("i", "v", copies.alias("t"))
+    if orient == "row":
+        return tiled.select(F.col("t").alias("i"), F.col("i").alias("j"), "v")
+    return tiled.select("i", F.col("t").alias("j"), "v")

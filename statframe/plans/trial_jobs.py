@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.functions.density import polynomial_density
+from statframe.operators.export import attach_params as attach_shared
 from statframe.operators.latest import latest_per_key
 from statframe.session import scratch_path
 from statframe.sources.tables import read_table
@@ -138,9 +139,8 @@ def attach_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     trials = read_table(spark, data_dir, "trials")
     clean = F.when(~F.isnan("amount"), F.col("amount"))
-    bounds = trials.select(F.struct(F.min(clean).alias("lo"), F.max(clean).alias("hi"))).scalar()
-    return trials.select(*TRIAL_COLUMNS, bounds["lo"].alias("min_amount"),
-                         bounds["hi"].alias("max_amount"))
+    bounds = trials.select(F.min(clean).alias("min_amount"), F.max(clean).alias("max_amount"))
+    return attach_shared(trials.select(*TRIAL_COLUMNS), bounds)
 
 
 ATTACH_PARAMS_SQL = """
