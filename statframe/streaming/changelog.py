@@ -7,17 +7,23 @@ after a failure, so each batch lands exactly once.  The current table is the
 latest changelog row of every key.  Offsets and aggregation state live in the
 query's checkpoint, so a stopped query restarts where it left off without
 double counting; late rows are never dropped because no watermark is set.
+
+Every ``snapshot_every`` batches the current table is written as a snapshot
+``snapshots/through=<batch>``; reads then take the latest snapshot and only
+the changelog partitions after it, which Spark prunes by batch id.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statframe.operators.latest import latest_per_key
-from statframe.sources.files import exists
+from statframe.sources.files import committed_folders
 from statframe.sources.tables import SCHEMAS, table_path
 
 
@@ -38,6 +44,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, source: str | No
     return reader.option("pathGlobFilter", base).parquet(folder)
 
 
+# Micro-batches between two snapshots of the current table.
+SNAPSHOT_EVERY = 50
+
+
+def _batch_ids(spark: SparkSession, folder: str, name: str) -> list[int]:
+    found = committed_folders(spark, f"{folder}/{name}=*")
+    return sorted(int(re.search(rf"{name}=(\d+)", f).group(1)) for f in found)
+
+
 def run_to_changelog(updates: DataFrame, out_dir: str,
                      project: Callable[[DataFrame], DataFrame] | None = None,
                      query_name: str | None = None) -> None:
@@ -56,11 +71,34 @@ def run_to_changelog(updates: DataFrame, out_dir: str,
     writer.start().awaitTermination()
 
 
-def current_table(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The latest changelog row of every key (empty before the first batch)."""
+def current_table(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str,
+                  snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """The latest row of every key: the newest snapshot plus the changes after it.
+
+    When ``snapshot_every`` or more batches have arrived since the newest
+    snapshot, a new one is written first, so reads stay proportional to the
+    table rather than to the stream's history.
+    """
     changes = f"{out_dir}/changes"
-    if not exists(spark, changes):
+    batches = _batch_ids(spark, changes, "batch_id")
+    if not batches:
         return spark.createDataFrame([], schema)
-    log = spark.read.schema(f"{schema}, batch_id bigint").parquet(changes)
+    snaps = _batch_ids(spark, f"{out_dir}/snapshots", "through")
+    through = snaps[-1] if snaps else -1
+    if sum(1 for b in batches if b > through) >= snapshot_every:
+        newest = batches[-1]
+        _merged(spark, out_dir, keys, schema, through, newest).write.mode("overwrite").parquet(
+            f"{out_dir}/snapshots/through={newest}")
+        through = newest
+    return _merged(spark, out_dir, keys, schema, through, batches[-1])
+
+
+def _merged(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: str,
+            through: int, upto: int) -> DataFrame:
+    log = (spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{out_dir}/changes")
+           .filter((F.col("batch_id") > through) & (F.col("batch_id") <= upto)))
+    if through >= 0:
+        base = spark.read.schema(schema).parquet(f"{out_dir}/snapshots/through={through}")
+        log = base.withColumn("batch_id", F.lit(through).cast("bigint")).unionByName(log)
     payload = [c for c in log.columns if c not in set(keys) | {"batch_id"}]
     return latest_per_key(log, list(keys), ["batch_id"], payload).drop("batch_id")

@@ -57,3 +57,24 @@ def test_rerun_without_new_rows_changes_nothing(spark, sf0001, scratch):
     out = os.path.join(scratch, "again")
     first = sorted(stream_jobs.stream_draws_merge(spark, sf0001, out_dir=out).collect())
     assert sorted(stream_jobs.stream_draws_merge(spark, sf0001, out_dir=out).collect()) == first
+
+
+def test_snapshots_keep_the_current_table(spark, sf0001, scratch):
+    from statframe.streaming.changelog import current_table
+
+    src = os.path.join(scratch, "draw-deliveries")
+    out = os.path.join(scratch, "draw-stream")
+    _deliver(spark, sf0001, "chain_draws", src, 0)
+    stream_jobs.stream_draws_merge(spark, sf0001, out_dir=out, source=src, max_files_per_trigger=1)
+    schema = ("chain_id bigint, iter bigint, x double, run_id bigint, emitted_ts timestamp, "
+              "copies bigint")
+    keys = ["chain_id", "iter"]
+    before = sorted(current_table(spark, out, keys, schema).collect())
+    assert sorted(current_table(spark, out, keys, schema, snapshot_every=2).collect()) == before
+    assert os.path.isdir(os.path.join(out, "snapshots"))
+    _deliver(spark, sf0001, "chain_draws", src, 1)
+    stream_jobs.stream_draws_merge(spark, sf0001, out_dir=out, source=src, max_files_per_trigger=1)
+    assert_same(current_table(spark, out, keys, schema, snapshot_every=2), sf0001,
+                draw_jobs.CHAIN_DRAWS_MERGE_SQL)
+    assert_same(current_table(spark, out, keys, schema, snapshot_every=100), sf0001,
+                draw_jobs.CHAIN_DRAWS_MERGE_SQL)
