@@ -166,3 +166,18 @@ def test_clean_lines_quarantine(spark, scratch):
     assert quarantined == [("f2", 2)]
     again = sorted(text_jobs.clean_text_lines(spark, data, out).collect())
     assert len(again) == 5
+
+
+def test_many_terms_take_several_automaton_passes(spark, scratch, monkeypatch):
+    t0 = datetime(2026, 1, 1)
+    rows = [("f", i, text, t0, t0) for i, text in
+            enumerate(["alpha", "beta", "gamma ä", "", None, "Straße", "STRASSE"])]
+    write_table(spark, scratch, "text_lines", rows, SCHEMAS["text_lines"])
+    terms = ["a", "b", "", "ä", "ß", "SS", "x", "mm", "Str", "a", "e"]
+    write_table(spark, scratch, "search_terms", [(i, t, t0) for i, t in enumerate(terms)],
+                "term_id bigint, term string, added_ts timestamp")
+    monkeypatch.setattr(text_jobs, "INLINE_TERM_LIMIT", 2)
+    monkeypatch.setattr(text_jobs, "AUTOMATON_TERMS", 4)
+    got = {r.term_id: r.lines for r in text_jobs.count_containing_terms(spark, scratch).collect()}
+    texts = [r[2] for r in rows if r[2] is not None]
+    assert got == {i: sum(t in x for x in texts) for i, t in enumerate(terms)}
