@@ -111,106 +111,140 @@ def _live(first: np.ndarray, last: np.ndarray, t: int) -> np.ndarray | slice:
     return slice(None) if live.all() else np.nonzero(live)[0]
 
 
-def _metropolis_group(keys, x, first, last, scale, stream, n, k, key_name, log_density=None):
+def _windows(t0: int, t1: int, m: int, max_cells: int):
+    """Step windows [w0, w1) holding at most ``max_cells`` draws of ``m`` chains."""
+    width = max(1, max_cells // max(m, 1))
+    for w0 in range(t0, t1, width):
+        yield w0, min(t1, w0 + width)
+
+
+def _metropolis_group(keys, x, first, last, scale, stream, n, k, key_name, log_density=None,
+                      max_cells=MAX_CELLS):
     """Advance chains from iter ``first`` to ``last`` (exclusive), all at once.
 
-    The random numbers do not depend on the chain state, so the normals and
-    acceptance uniforms of the whole group are drawn before the step loop.
+    Steps run in windows of at most ``max_cells`` draws, each emitted when
+    done, so memory stays bounded however long the chains are.  Random
+    numbers do not depend on the chain state, so a window's normals and
+    acceptance uniforms are drawn before its step loop.
     """
     t0, t1 = int(first.min()), int(last.max())
-    out = np.full((len(keys), t1 - t0), np.nan)
     target = _target_for(n, k, log_density)
-    every = slice(None)
     with np.errstate(all="ignore"):
-        u0, u1 = _grid(stream, t0, t1, 0), _grid(stream, t0, t1, 1)
-        step = scale[:, None] * (np.sqrt(-2.0 * np.log(u0)) * np.cos(2.0 * np.pi * u1))
-        log_u = np.log(_grid(stream, t0, t1, 2))
-        del u0, u1
-        lx = target(x, every)
-        for t in range(t0, t1):
-            col = t - t0
-            idx = _live(first, last, t)
-            xs = x[idx]
-            y = xs + step[idx, col]
-            ly = target(y, idx)
-            lr = ly - lx[idx]
-            accept = (lr >= 0) | (log_u[idx, col] < lr)
-            xi = np.where(accept, y, xs)
-            lx[idx] = np.where(accept, ly, lx[idx])
-            x[idx] = xi
-            out[idx, col] = xi
-    return _emit(keys, out, first, last, t0, key_name)
-
-
-def _slice_group(keys, x, first, last, width, fixed, stream, n, k, key_name, log_density=None):
-    """Advance slice chains step by step; the shrink loop runs only where needed."""
+        lx = target(x, slice(None))
+        for w0, w1 in _windows(t0, t1, len(keys), max_cells):
+            out = np.full((len(keys), w1 - w0), np.nan)
+            u0, u1 = _grid(stream, w0, w1, 0), _grid(stream, w0, w1, 1)
+            step = scale[:, None] * (np.sqrt(-2.0 * np.log(u0)) * np.cos(2.0 * np.pi * u1))
+            log_u = np.log(_grid(stream, w0, w1, 2))
+            del u0, u1
+            for t in range(w0, w1):
+                col = t - w0
+                idx = _live(first, last, t)
+                xs = x[idx]
+                y = xs + step[idx, col]
+                ly = target(y, idx)
+                lr = ly - lx[idx]
+                accept = (lr >= 0) | (log_u[idx, col] < lr)
+                xi = np.where(accept, y, xs)
+                lx[idx] = np.where(accept, ly, lx[idx])
+                x[idx] = xi
+                out[idx, col] = xi
+            yield _emit(keys, out, first, last, w0, key_name)
+
+
+def _slice_group(keys, x, first, last, width, fixed, stream, n, k, key_name, log_density=None,
+                 max_cells=MAX_CELLS):
+    """Advance slice chains step by step; the shrink loop runs only where needed.
+
+    Steps run in bounded windows like the Metropolis sampler.  A chain that
+    fails stops, emits no more rows and one marker row with iter = -1.
+    """
     m = len(keys)
     t0, t1 = int(first.min()), int(last.max())
-    out = np.full((m, t1 - t0), np.nan)
     failed = np.zeros(m, dtype=bool)
     target = _target_for(n, k, log_density)
     with np.errstate(all="ignore"):
-        log_h = np.log(_grid(stream, t0, t1, 0))
-        g1 = _grid(stream, t0, t1, 1)
-        g2 = np.where(fixed[:, None], 1.0 - g1, _grid(stream, t0, t1, 2))
-        g3 = _grid(stream, t0, t1, 3)
         lx = target(x, slice(None))
-        for t in range(t0, t1):
-            col = t - t0
-            live = (first <= t) & (t < last) & ~failed
-            idx = slice(None) if live.all() else np.nonzero(live)[0]
-            cur = x[idx]
-            height = log_h[idx, col] + lx[idx]
-            w = width[idx]
-            lo = cur - w * g1[idx, col]
-            hi = cur + w * g2[idx, col]
-            cand = lo + (hi - lo) * g3[idx, col]
-            lc = target(cand, idx)
-            ok = lc >= height
-            if ok.all():
-                x[idx] = cand
-                lx[idx] = lc
-                out[idx, col] = cand
-                continue
-            pos = np.arange(m)[idx]
-            new_x = np.where(ok, cand, cur)
-            new_l = np.where(ok, lc, lx[idx])
-            pending = np.nonzero(~ok)[0]
-            base = np.uint64(t) * np.uint64(SLOTS_PER_STEP)
-            c = cand[pending]
-            right = c > cur[pending]
-            hi[pending[right]] = c[right]
-            lo[pending[~right]] = c[~right]
-            for attempt in range(1, MAX_SLICE_TRIES):
-                counter = np.full(len(pending), base + np.uint64(3 + attempt + 1), dtype=np.uint64)
-                u = uniforms_at_counter(stream[pos[pending]], counter)
-                cand_p = lo[pending] + (hi[pending] - lo[pending]) * u
-                lc_p = target(cand_p, pos[pending])
-                good = lc_p >= height[pending]
-                done = pending[good]
-                new_x[done] = cand_p[good]
-                new_l[done] = lc_p[good]
-                bad = ~good
-                shrink = pending[bad]
-                c = cand_p[bad]
-                right = c > cur[shrink]
-                hi[shrink[right]] = c[right]
-                lo[shrink[~right]] = c[~right]
-                pending = shrink
-                if len(pending) == 0:
-                    break
-            if len(pending):
-                failed[pos[pending]] = True
-            x[idx] = new_x
-            lx[idx] = new_l
-            out[idx, col] = new_x
-    frame = _emit(keys[~failed], out[~failed], first[~failed], last[~failed], t0, key_name)
-    if failed.any():
-        marker = pd.DataFrame({key_name: keys[failed],
-                               "iter": np.full(int(failed.sum()), FAILED_ITER, dtype=np.int64),
-                               "x": np.full(int(failed.sum()), np.nan)})
-        frame = pd.concat([frame, marker], ignore_index=True)
-    return frame
+        for w0, w1 in _windows(t0, t1, m, max_cells):
+            out = np.full((m, w1 - w0), np.nan)
+            log_h = np.log(_grid(stream, w0, w1, 0))
+            g1 = _grid(stream, w0, w1, 1)
+            g2 = np.where(fixed[:, None], 1.0 - g1, _grid(stream, w0, w1, 2))
+            g3 = _grid(stream, w0, w1, 3)
+            failed_before = failed.copy()
+            for t in range(w0, w1):
+                col = t - w0
+                live = (first <= t) & (t < last) & ~failed
+                if not live.any():
+                    continue
+                idx = slice(None) if live.all() else np.nonzero(live)[0]
+                cur = x[idx]
+                height = log_h[idx, col] + lx[idx]
+                w = width[idx]
+                lo = cur - w * g1[idx, col]
+                hi = cur + w * g2[idx, col]
+                cand = lo + (hi - lo) * g3[idx, col]
+                lc = target(cand, idx)
+                ok = lc >= height
+                if ok.all():
+                    x[idx] = cand
+                    lx[idx] = lc
+                    out[idx, col] = cand
+                    continue
+                pos = np.arange(m)[idx]
+                new_x = np.where(ok, cand, cur)
+                new_l = np.where(ok, lc, lx[idx])
+                pending = np.nonzero(~ok)[0]
+                base = np.uint64(t) * np.uint64(SLOTS_PER_STEP)
+                c = cand[pending]
+                right = c > cur[pending]
+                hi[pending[right]] = c[right]
+                lo[pending[~right]] = c[~right]
+                for attempt in range(1, MAX_SLICE_TRIES):
+                    counter = np.full(len(pending), base + np.uint64(3 + attempt + 1),
+                                      dtype=np.uint64)
+                    u = uniforms_at_counter(stream[pos[pending]], counter)
+                    cand_p = lo[pending] + (hi[pending] - lo[pending]) * u
+                    lc_p = target(cand_p, pos[pending])
+                    good = lc_p >= height[pending]
+                    done = pending[good]
+                    new_x[done] = cand_p[good]
+                    new_l[done] = lc_p[good]
+                    bad = ~good
+                    shrink = pending[bad]
+                    c = cand_p[bad]
+                    right = c > cur[shrink]
+                    hi[shrink[right]] = c[right]
+                    lo[shrink[~right]] = c[~right]
+                    pending = shrink
+                    if len(pending) == 0:
+                        break
+                if len(pending):
+                    failed[pos[pending]] = True
+                x[idx] = new_x
+                lx[idx] = new_l
+                out[idx, col] = new_x
+            keep = ~failed
+            frame = _emit(keys[keep], out[keep], first[keep], last[keep], w0, key_name)
+            newly = failed & ~failed_before
+            if newly.any():
+                marker = pd.DataFrame({key_name: keys[newly],
+                                       "iter": np.full(int(newly.sum()), FAILED_ITER, dtype=np.int64),
+                                       "x": np.full(int(newly.sum()), np.nan)})
+                frame = pd.concat([frame, marker], ignore_index=True)
+            yield frame
+
+
+def drop_failed(draws: DataFrame, key: str = "chain_id") -> tuple[DataFrame, DataFrame]:
+    """Split sampler output into (draws of chains that finished, failed keys).
+
+    Rows a failed chain emitted before failing are removed with an anti-join
+    against the failed keys, a small table that adaptive execution
+    broadcasts, so the draws are not shuffled.
+    """
+    failed = draws.filter(F.col("iter") == FAILED_ITER).select(key)
+    kept = draws.filter(F.col("iter") != FAILED_ITER).join(failed, key, "left_anti")
+    return kept, failed
 
 
 def _emit(keys, out, first, last, t0, key_name) -> pd.DataFrame:
@@ -261,12 +295,13 @@ def metropolis_draws(chains: DataFrame, key: str = "chain_id", partitions: int |
                 g = g[(last[g] - first[g]) > 0]
                 if len(g) == 0:
                     continue
-                yield _metropolis_group(
+                yield from _metropolis_group(
                     keys[g], pdf["start"].to_numpy(np.float64)[g].copy(), first[g], last[g],
                     pdf["scale"].to_numpy(np.float64)[g],
                     pdf["stream"].to_numpy(np.int64)[g].astype(np.uint64),
                     pdf["n"].to_numpy(np.float64, na_value=np.nan)[g],
-                    pdf["k"].to_numpy(np.float64, na_value=np.nan)[g], key, log_density)
+                    pdf["k"].to_numpy(np.float64, na_value=np.nan)[g], key, log_density,
+                    max_cells)
 
     return _prepare(cols, "key", partitions).mapInPandas(run, DRAWS_SCHEMA.format(key=key))
 
@@ -280,8 +315,9 @@ def slice_draws(chains: DataFrame, key: str = "chain_id", partitions: int | None
     x + w U2 with independent uniforms) or ``fixed`` (U2 = 1 - U1).  A step
     draws a height h = U0 g(x), then points in the bracket, shrinking the end
     on the point's side until g(y) >= h.  A chain that fails
-    ``MAX_SLICE_TRIES`` draws in one step yields no draws, only one row with
-    ``iter = -1`` that callers split off as its failure report.
+    ``MAX_SLICE_TRIES`` draws in one step stops and yields one row with
+    ``iter = -1``; :func:`drop_failed` removes its earlier rows and returns
+    the failure report.
     """
     if "first_iter" not in chains.columns:
         chains = chains.withColumn("first_iter", F.lit(0).cast("bigint"))
@@ -304,12 +340,13 @@ def slice_draws(chains: DataFrame, key: str = "chain_id", partitions: int | None
                 g = g[(last[g] - first[g]) > 0]
                 if len(g) == 0:
                     continue
-                yield _slice_group(
+                yield from _slice_group(
                     keys[g], pdf["start"].to_numpy(np.float64)[g].copy(), first[g], last[g],
                     pdf["scale"].to_numpy(np.float64)[g], pdf["fixed"].to_numpy(bool)[g],
                     pdf["stream"].to_numpy(np.int64)[g].astype(np.uint64),
                     pdf["n"].to_numpy(np.float64, na_value=np.nan)[g],
-                    pdf["k"].to_numpy(np.float64, na_value=np.nan)[g], key, log_density)
+                    pdf["k"].to_numpy(np.float64, na_value=np.nan)[g], key, log_density,
+                    max_cells)
 
     return _prepare(cols, "key", partitions).mapInPandas(run, DRAWS_SCHEMA.format(key=key))
 

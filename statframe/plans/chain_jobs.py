@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.functions.rng import stream_id
-from statframe.operators.sampling import FAILED_ITER, metropolis_draws, slice_draws
+from statframe.operators.sampling import drop_failed, metropolis_draws, slice_draws
 from statframe.plans.draw_jobs import STORED_DRAWS_CTE, stored_draws_frame
 from statframe.plans.trial_jobs import unit_counts_frame
 from statframe.session import scratch_path
@@ -154,10 +154,11 @@ def _write_run(spark: SparkSession, data_dir: str, sampler: str, out: str) -> Da
     staged = f"{out}/draws"
     _draws_for(chains, parts).write.mode("errorifexists").parquet(staged)
     result = spark.read.parquet(staged)
-    if sampler == "slice":
-        result.filter(F.col("iter") == FAILED_ITER).select("chain_id").write.mode(
-            "overwrite").parquet(f"{out}/failed")
-    return result.filter(F.col("iter") != FAILED_ITER)
+    if sampler != "slice":
+        return result
+    kept, failed = drop_failed(result)
+    failed.write.mode("overwrite").parquet(f"{out}/failed")
+    return kept
 
 
 def metropolis_chain_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -209,8 +210,7 @@ def run_chains(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         for _ in pool.map(run_group, pending):
             pass
     done = [committed_folders(spark, f"{out}/draws/group={g}/attempt=*")[0] for g in range(groups)]
-    result = spark.read.parquet(*done)
-    return result.filter(F.col("iter") != FAILED_ITER)
+    return drop_failed(spark.read.parquet(*done))[0]
 
 
 def _unit_chains(spark: SparkSession, data_dir: str, sampler: str) -> DataFrame:
@@ -237,7 +237,7 @@ def unit_posterior_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     chains = _unit_chains(spark, data_dir, "slice")
     draws = slice_draws(chains, "unit_id", _partitions(spark, chains))
-    return draws.filter(F.col("iter") != FAILED_ITER)
+    return drop_failed(draws, "unit_id")[0]
 
 
 def chain_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -216,3 +216,23 @@ def test_custom_log_density(spark):
                   slice_draws(chains, log_density=normal)):
         m = draws.filter("iter >= 500").agg(F.avg("x"), F.var_samp("x")).first()
         assert abs(m[0]) < 0.15 and abs(m[1] - 1.0) < 0.15
+
+
+def test_step_windows_do_not_change_draws(spark):
+    rows = [(c, 0.5, 97 + c, 0.4, 1, None if c % 2 else 12.0, None if c % 2 else 5.0,
+             "fixed" if c % 3 else None) for c in range(6)]
+    chains = chains_df(spark, rows)
+    for sampler in (metropolis_draws, slice_draws):
+        whole = sorted(sampler(chains, partitions=2).collect())
+        windowed = sorted(sampler(chains, partitions=2, max_cells=10).collect())
+        assert windowed == whole
+
+
+def test_drop_failed_removes_every_row_of_a_failed_chain(spark):
+    from statframe.operators.sampling import drop_failed
+
+    rows = [(1, 0, 0.1), (1, 1, 0.2), (2, 0, 0.3), (2, 1, 0.4), (2, -1, float("nan")), (3, 0, 0.5)]
+    draws = spark.createDataFrame(rows, "chain_id bigint, iter bigint, x double")
+    kept, failed = drop_failed(draws)
+    assert sorted((r.chain_id, r.iter) for r in kept.collect()) == [(1, 0), (1, 1), (3, 0)]
+    assert [r.chain_id for r in failed.collect()] == [2]
