@@ -30,8 +30,9 @@ UNIT_SCALE = 0.1
 UNIT_SEED = 42
 # Draws per sampler partition; more chains get more partitions.
 DRAWS_PER_PARTITION = 500_000
-# Commit groups of a chain run: each is written and committed on its own.
-RUN_GROUPS = 4
+# A chain run commits one group of chains per this many draws, up to MAX_GROUPS.
+GROUP_DRAWS = 50_000_000
+MAX_GROUPS = 64
 
 _WHITE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
@@ -181,24 +182,32 @@ def slice_chain_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def run_chains(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-               groups: int = RUN_GROUPS) -> DataFrame:
+               groups: int | None = None) -> DataFrame:
     """Validate the registry, run every valid chain and write one draws table.
 
-    The validated registry is staged once, so a restart runs exactly the
-    chain set of the first attempt.  Chains are split by key hash into
-    ``groups`` commit groups; each group is written by its own job into a
-    fresh attempt folder, which counts only once its write has committed.
-    The group jobs run concurrently and share the partitions between them.
+    The validated chains are staged once with their commit group, so a
+    restart runs exactly the chain set and grouping of the first attempt.
+    Groups are chains hashed by key, one per ``GROUP_DRAWS`` draws (at most
+    ``MAX_GROUPS``) unless ``groups`` is given.  Each group is written by its
+    own job into a fresh attempt folder, which counts only once its write
+    has committed; the group jobs run concurrently and share the partitions.
     Rerunning with the same ``out_dir`` skips committed groups and computes
     the others, whose draws are identical because random numbers depend only
     on (seed, chain_id, iter): a stopped run resumes with no chain missing,
     repeated or changed.
     """
     out = out_dir or scratch_path(spark, "chain_run")
-    chains = _runnable(_stage_specs(spark, data_dir, out)).withColumn(
-        "group", F.pmod(F.xxhash64("chain_id"), F.lit(groups)))
-    per_group = max(1, _partitions(spark, chains) // groups)
-    pending = [g for g in range(groups)
+    staged = f"{out}/chains"
+    if not exists(spark, f"{staged}/_SUCCESS"):
+        chains = _runnable(_stage_specs(spark, data_dir, out))
+        total = chains.agg(F.sum("iterations")).first()[0] or 0
+        count = groups or max(1, min(MAX_GROUPS, -(-int(total) // GROUP_DRAWS)))
+        chains.withColumn("group", F.pmod(F.xxhash64("chain_id"), F.lit(count))) \
+            .withColumn("groups", F.lit(count)).write.mode("overwrite").parquet(staged)
+    chains = spark.read.parquet(staged)
+    count = chains.agg(F.max("groups")).first()[0] or 1
+    per_group = max(spark.sparkContext.defaultParallelism, _partitions(spark, chains) // count)
+    pending = [g for g in range(count)
                if not committed_folders(spark, f"{out}/draws/group={g}/attempt=*")]
 
     def run_group(g: int) -> None:
@@ -209,7 +218,7 @@ def run_chains(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
         for _ in pool.map(run_group, pending):
             pass
-    done = [committed_folders(spark, f"{out}/draws/group={g}/attempt=*")[0] for g in range(groups)]
+    done = [committed_folders(spark, f"{out}/draws/group={g}/attempt=*")[0] for g in range(count)]
     return drop_failed(spark.read.parquet(*done))[0]
 
 

@@ -157,7 +157,7 @@ def test_chain_jobs_follow_the_registry(spark, sf001):
 
 
 def test_run_chains_resumes_after_a_failed_group(spark, sf001, scratch, monkeypatch):
-    clean = chain_jobs.run_chains(spark, sf001, os.path.join(scratch, "clean"))
+    clean = chain_jobs.run_chains(spark, sf001, os.path.join(scratch, "clean"), groups=1)
     real = chain_jobs._draws_for
     calls = {"n": 0}
 
@@ -171,9 +171,10 @@ def test_run_chains_resumes_after_a_failed_group(spark, sf001, scratch, monkeypa
     monkeypatch.setattr(chain_jobs, "_draws_for", flaky)
     monkeypatch.setattr(chain_jobs, "ThreadPoolExecutor", _SerialPool)
     with pytest.raises(RuntimeError):
-        chain_jobs.run_chains(spark, sf001, out)
+        chain_jobs.run_chains(spark, sf001, out, groups=4)
     monkeypatch.setattr(chain_jobs, "_draws_for", real)
     resumed = chain_jobs.run_chains(spark, sf001, out)
+    assert calls["n"] == 2
     assert resumed.exceptAll(clean).count() == 0 and clean.exceptAll(resumed).count() == 0
 
 
