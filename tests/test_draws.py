@@ -62,3 +62,29 @@ def test_exact_quantiles_with_a_hot_chain(spark):
         want = [xs[max(1, math.ceil(q * n)) - 1] for q in probs.values()]
         assert got[cid].n == n
         assert [got[cid].q05, got[cid].q50, got[cid].q95] == want
+
+
+def test_effective_sample_size_matches_batch_means_by_hand(spark, sf001):
+    import numpy as np
+
+    stored = draw_jobs.stored_draws(spark, sf001).filter("iter >= 50").select(
+        "chain_id", "iter", "x").toPandas()
+    want = {}
+    for cid, grp in stored.groupby("chain_id"):
+        x = grp.sort_values("iter")
+        n = len(x)
+        a = max(1, int(math.floor(math.sqrt(n))))
+        batch = ((x["iter"] - x["iter"].min()) // a).to_numpy()
+        means = [x["x"].to_numpy()[batch == b].mean() for b in np.unique(batch)
+                 if (batch == b).sum() == a]
+        var_x = x["x"].var(ddof=1) if n > 1 else float("nan")
+        var_bm = np.var(means, ddof=1) if len(means) >= 2 else float("nan")
+        ok = n > 1 and var_x > 0 and len(means) >= 2 and var_bm > 0
+        want[cid] = min(n, n / (a * var_bm / var_x)) if ok else None
+    got = {r.chain_id: r.ess for r in draw_jobs.effective_sample_size(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for cid, ess in want.items():
+        if ess is None:
+            assert got[cid] is None
+        else:
+            assert math.isclose(got[cid], ess, rel_tol=1e-9)
