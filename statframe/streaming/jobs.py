@@ -186,3 +186,29 @@ def stream_draws_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     return current_table(spark, out, ["chain_id", "iter"],
                          "chain_id bigint, iter bigint, x double, run_id bigint, "
                          "emitted_ts timestamp, copies bigint")
+
+
+def stream_matrix_rows_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              source: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the current row-matrix table up to date as row loads stream in.
+
+    Identical reloads are dropped by a streaming deduplication on
+    (matrix_id, i, loaded_ts); the aggregate keeps each row's latest array,
+    its number of distinct loads and its first load time.  The final table
+    equals the batch upsert of the same deliveries.
+    """
+    out = out_dir or scratch_path(spark, "stream_matrix_rows_upsert")
+    rows = stream_table(spark, data_dir, "matrix_rows", source, max_files_per_trigger)
+    updates = rows.dropDuplicates(["matrix_id", "i", "loaded_ts"]).groupBy("matrix_id", "i").agg(
+        F.max(F.struct("loaded_ts", "values")).alias("c"),
+        F.count(F.lit(1)).alias("versions"), F.min("loaded_ts").alias("first_loaded_ts"))
+
+    def flat(batch: DataFrame) -> DataFrame:
+        return batch.select("matrix_id", "i", "c.values", "c.loaded_ts", "versions",
+                            "first_loaded_ts")
+
+    run_to_changelog(updates, out, flat)
+    return current_table(spark, out, ["matrix_id", "i"],
+                         "matrix_id bigint, i bigint, values array<double>, loaded_ts timestamp, "
+                         "versions bigint, first_loaded_ts timestamp")

@@ -78,3 +78,11 @@ def test_snapshots_keep_the_current_table(spark, sf0001, scratch):
                 draw_jobs.CHAIN_DRAWS_MERGE_SQL)
     assert_same(current_table(spark, out, keys, schema, snapshot_every=100), sf0001,
                 draw_jobs.CHAIN_DRAWS_MERGE_SQL)
+
+
+def test_matrix_rows_stream_survives_restart(spark, sf0001, scratch):
+    from statframe.plans import matrix_jobs
+
+    result = _two_deliveries(spark, sf0001, "matrix_rows", scratch,
+                             stream_jobs.stream_matrix_rows_upsert)
+    assert_same(result, sf0001, matrix_jobs.MATRIX_ROWS_UPSERT_SQL)
