@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
+# Text that ``format_double`` can have written.
+WRITTEN_DOUBLE = r"^(NaN|-?Infinity|-?[0-9]+\.[0-9]+(E-?[0-9]+)?)$"
+
+
 def format_double(x: float) -> str:
     if x != x:
         return "NaN"

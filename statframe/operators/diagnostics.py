@@ -146,6 +146,6 @@ def effective_sample_size(draws: DataFrame, key: str = "chain_id") -> DataFrame:
     out = stats.join(per, key, "left")
     tau = F.col("a") * F.col("var_bm") / F.col("var_x")
     ess = F.when((F.col("var_x") > 0) & (F.col("nb") >= 2) & (F.col("var_bm") > 0),
-                 F.least(F.col("n").cast("double"), F.col("n") / tau))
+                 F.col("n") / tau)
     return out.select(key, F.col("n").cast("bigint").alias("n"), tau.alias("tau"),
                       ess.alias("ess"))

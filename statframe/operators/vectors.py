@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statframe.functions.formatting import format_double_udf
+from statframe.functions.formatting import WRITTEN_DOUBLE, format_double_udf
 
 
 def per_position(vectors: DataFrame) -> DataFrame:
@@ -89,9 +89,10 @@ def parse_lines(lines: DataFrame, key: str = "vector_id") -> tuple[DataFrame, Da
     head = F.when(comma > 0, F.substring_index("value", ",", 1))
     tail = F.when(comma > 0, F.expr("substring(value, instr(value, ',') + 1)"))
     parsed = lines.select(
-        "value", head.try_cast("bigint").alias("id"),
+        "value", F.when(head.rlike("^-?[0-9]+$"), head.try_cast("bigint")).alias("id"),
         F.split(tail, " ", -1).alias("tokens"))
-    parsed = parsed.withColumn("nums", F.transform("tokens", lambda t: t.try_cast("double")))
+    parsed = parsed.withColumn("nums", F.transform(
+        "tokens", lambda t: F.when(t.rlike(WRITTEN_DOUBLE), t.try_cast("double"))))
     ok = (F.col("id").isNotNull() & F.col("tokens").isNotNull()
           & F.forall("nums", lambda x: x.isNotNull()))
     good = parsed.filter(ok)

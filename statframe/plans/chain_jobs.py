@@ -30,9 +30,8 @@ UNIT_SCALE = 0.1
 UNIT_SEED = 42
 # Draws per sampler partition; more chains get more partitions.
 DRAWS_PER_PARTITION = 500_000
-# A chain run commits one group of chains per this many draws, up to MAX_GROUPS.
-GROUP_DRAWS = 50_000_000
-MAX_GROUPS = 64
+# Groups of chains that a run commits one after another, whatever its size.
+GROUPS = 8
 
 _WHITE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
@@ -187,8 +186,7 @@ def run_chains(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
     The validated chains are staged once with their commit group, so a
     restart runs exactly the chain set and grouping of the first attempt.
-    Groups are chains hashed by key, one per ``GROUP_DRAWS`` draws (at most
-    ``MAX_GROUPS``) unless ``groups`` is given.  Each group is written by its
+    Groups are chains hashed by key, ``GROUPS`` of them unless ``groups`` is given.  Each group is written by its
     own job into a fresh attempt folder, which counts only once its write
     has committed; the group jobs run concurrently and share the partitions.
     Rerunning with the same ``out_dir`` skips committed groups and computes
@@ -200,8 +198,7 @@ def run_chains(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     staged = f"{out}/chains"
     if not exists(spark, f"{staged}/_SUCCESS"):
         chains = _runnable(_stage_specs(spark, data_dir, out))
-        total = chains.agg(F.sum("iterations")).first()[0] or 0
-        count = groups or max(1, min(MAX_GROUPS, -(-int(total) // GROUP_DRAWS)))
+        count = groups or GROUPS
         chains.withColumn("group", F.pmod(F.xxhash64("chain_id"), F.lit(count))) \
             .withColumn("groups", F.lit(count)).write.mode("overwrite").parquet(staged)
     chains = spark.read.parquet(staged)

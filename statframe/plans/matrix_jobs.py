@@ -94,6 +94,19 @@ def _pick_chain_shape(report: DataFrame) -> tuple[int, int] | None:
     return (row.a, row.b) if row else None
 
 
+def _partner(report: DataFrame, known: int, fits: str) -> int:
+    """The smallest other valid matrix whose shape ``fits`` that of a known one (m0 x n0)."""
+    own = report.filter(F.col("matrix_id") == known).first()
+    if own is None or not own.valid:
+        raise ShapeError(f"matrix {known} does not exist or is not a valid dense matrix")
+    others = report.filter("valid").filter(F.col("matrix_id") != known).withColumns(
+        {"m0": F.lit(own.m), "n0": F.lit(own.n)})
+    row = others.filter(fits).orderBy("matrix_id").first()
+    if row is None:
+        raise ShapeError(f"no valid matrix has a shape that fits matrix {known}")
+    return row.matrix_id
+
+
 def _shape_of(report_rows: dict, mid: int, name: str) -> tuple[int, int]:
     row = report_rows.get(mid)
     if row is None:
@@ -116,7 +129,11 @@ def matrix_add(spark: SparkSession, data_dir: str, a_id: int | None = None,
     Without ids, the two smallest valid ids of one shape are used.  The id
     filter reaches the Parquet scan, so only the two matrices are read.
     """
-    if a_id is None or b_id is None:
+    if (a_id is None) != (b_id is None):
+        other = _partner(mx.cell_report(_cells(spark, data_dir)),
+                         b_id if a_id is None else a_id, "m = m0 AND n = n0")
+        a_id, b_id = (other, b_id) if a_id is None else (a_id, other)
+    elif a_id is None:
         picked = _pick_same_shape(mx.cell_report(_cells(spark, data_dir)))
         if picked is None:
             raise ShapeError("no two valid matrices share a shape")
@@ -138,7 +155,11 @@ def matrix_multiply(spark: SparkSession, data_dir: str, a_id: int | None = None,
     Without ids, the smallest valid A with a valid partner B of matching
     inner dimension is used.
     """
-    if a_id is None or b_id is None:
+    if (a_id is None) != (b_id is None):
+        other = _partner(mx.cell_report(_cells(spark, data_dir)),
+                         b_id if a_id is None else a_id, "n = m0" if a_id is None else "m = n0")
+        a_id, b_id = (other, b_id) if a_id is None else (a_id, other)
+    elif a_id is None:
         picked = _pick_chain_shape(mx.cell_report(_cells(spark, data_dir)))
         if picked is None:
             raise ShapeError("no two valid matrices have matching inner dimensions")
@@ -375,7 +396,7 @@ def embedding_gram(spark: SparkSession, data_dir: str) -> DataFrame:
     Each task multiplies its block of rows with NumPy (one d x d partial per
     task) and the partials are summed by a grouped aggregate: the shuffle
     carries d^2 values per task whatever the number of rows.  A null
-    element contributes nothing to its sums.
+    element contributes nothing to its sums; NaN and infinities do.
     """
     rows, d = _embedding_rows(spark, data_dir)
     if d == 0:
@@ -385,13 +406,13 @@ def embedding_gram(spark: SparkSession, data_dir: str) -> DataFrame:
         acc = np.zeros((d, d))
         for pdf in batches:
             if len(pdf):
-                block = np.nan_to_num(np.stack(pdf["embedding"].to_numpy()).astype(np.float64),
-                                      nan=0.0)
+                block = np.stack(pdf["embedding"].to_numpy()).astype(np.float64)
                 acc += block.T @ block
         ii, jj = np.meshgrid(np.arange(d), np.arange(d), indexing="ij")
         yield pd.DataFrame({"i": ii.ravel(), "j": jj.ravel(), "v": acc.ravel()})
 
-    parts = rows.select("embedding").mapInPandas(partial, "i bigint, j bigint, v double")
+    whole = F.transform("embedding", lambda x: F.coalesce(x, F.lit(0.0).cast("float")))
+    parts = rows.select(whole.alias("embedding")).mapInPandas(partial, "i bigint, j bigint, v double")
     return parts.groupBy("i", "j").agg(F.sum("v").alias("v"))
 
 

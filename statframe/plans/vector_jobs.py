@@ -127,8 +127,9 @@ def _pair(spark: SparkSession, data_dir: str, u_id: int | None, w_id: int | None
                .orderBy("vector_id").limit(2).collect())
         if not ids:
             raise VectorError("no valid vector exists")
-        u_id = ids[0].vector_id
-        w_id = ids[1].vector_id if len(ids) > 1 else u_id
+        free = [row.vector_id for row in ids if row.vector_id not in (u_id, w_id)]
+        u_id = free.pop(0) if u_id is None else u_id
+        w_id = (free[0] if free else u_id) if w_id is None else w_id
     chosen = vectors.filter(F.col("vector_id").isin(u_id, w_id))
     report = {r.vector_id: r for r in vec.vector_report(chosen).collect()}
     for name, vid in (("u", u_id), ("w", w_id)):

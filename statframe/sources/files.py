@@ -16,6 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching ``pattern`` whose write job committed (holds ``_SUCCESS``)."""
     fs, hpath = _fs_and_path(spark, pattern.rstrip("/") + "/_SUCCESS")

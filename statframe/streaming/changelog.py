@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.operators.latest import latest_per_key
-from statframe.sources.files import committed_folders
+from statframe.sources.files import committed_folders, is_folder
 from statframe.sources.tables import SCHEMAS, table_path
 
 
@@ -32,7 +32,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, source: str | No
     """Read table ``name`` as a stream with its declared schema.
 
     ``source`` may be a folder of Parquet deliveries; by default the table's
-    file in ``data_dir`` is streamed through a filter on its folder.
+    own folder is streamed or, where it is a single file, the file alone.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
@@ -40,6 +40,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, source: str | No
     if source is not None:
         return reader.parquet(source)
     path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
     folder, base = os.path.split(path)
     return reader.option("pathGlobFilter", base).parquet(folder)
 

@@ -60,3 +60,11 @@ def test_score_density_operator(spark):
     df = spark.createDataFrame([(0.5,), (None,), (float("nan"),)], "x double")
     got = [r.density for r in score_density(df).collect()]
     assert got[0] == 3.20361328125 and got[1] is None and got[2] == 1e-8
+
+
+def test_only_written_numbers_are_parsed(spark):
+    from statframe.operators.vectors import parse_lines
+    lines = ["7,1.0 -2.5 1.0E-8 NaN", " 8 ,1.0", "9,1.0d", "10,2.5f", "11,inf"]
+    rows, bad = parse_lines(spark.createDataFrame([(v,) for v in lines], "value string"))
+    assert rows.count() == 4
+    assert {r.value for r in bad.collect()} == set(lines[1:])

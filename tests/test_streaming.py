@@ -86,3 +86,10 @@ def test_matrix_rows_stream_survives_restart(spark, sf0001, scratch):
     result = _two_deliveries(spark, sf0001, "matrix_rows", scratch,
                              stream_jobs.stream_matrix_rows_upsert)
     assert_same(result, sf0001, matrix_jobs.MATRIX_ROWS_UPSERT_SQL)
+
+
+def test_table_kept_as_a_folder_is_streamed(spark, sf0001, tmp_path):
+    rows = spark.read.parquet(f"{sf0001}/text_lines.parquet")
+    rows.repartition(3).write.parquet(str(tmp_path / "text_lines.parquet"))
+    streamed = stream_jobs.stream_line_counts(spark, str(tmp_path)).collect()
+    assert streamed == text_jobs.line_count_report(spark, sf0001).collect()
