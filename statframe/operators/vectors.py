@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from statframe.functions.formatting import WRITTEN_DOUBLE, format_double_udf
 
+# Entries of a vector that are paired in one go, and cells that a task makes on average.
+PIECE = 500
+CELLS_PER_TASK = 1_000_000
+
 
 def per_position(vectors: DataFrame) -> DataFrame:
     """One row per (vector_id, i) with its value and number of copies.
@@ -53,18 +57,30 @@ def valid_vectors(vectors: DataFrame) -> DataFrame:
     return distinct_positions(vectors).join(report, "vector_id")
 
 
+def _pieces(v: DataFrame, key: str | None, name: str) -> DataFrame:
+    """The vector cut into arrays of at most ``PIECE`` entries: key, <name>_piece, <name>."""
+    piece = F.floor(F.col("i") / PIECE).alias(f"{name}_piece")
+    return v.groupBy(*([key] if key else []), piece).agg(
+        F.collect_list(F.struct("i", "v")).alias(name))
+
+
 def outer_pairs(u: DataFrame, w: DataFrame, op: str, key: str | None = None) -> DataFrame:
     """A[i, j] = u[i] (+ or *) w[j]; with ``key`` the pairs stay within each key.
 
-    With a key this is an equi-join on it, so adaptive execution can split a
-    hot key's partition; without one it is the product of two whole vectors,
-    whose size is the output size by definition.
+    Only pieces of the vectors are joined.  Each pair of pieces stands for at most
+    ``PIECE`` squared cells.  The pairs are dealt to tasks before the cells are made,
+    so a long vector's output is spread however small its input is.
     """
-    a = u.select(*([key] if key else []), "i", F.col("v").alias("vu"))
-    b = w.select(*([key] if key else []), F.col("i").alias("j"), F.col("v").alias("vw"))
-    joined = a.join(b, key) if key else a.crossJoin(b)
-    value = F.col("vu") + F.col("vw") if op == "sum" else F.col("vu") * F.col("vw")
-    return joined.select(*([key] if key else []), "i", "j", value.alias("v"))
+    keys = [key] if key else []
+    a, b = _pieces(u, key, "u"), _pieces(w, key, "w")
+    pairs = a.join(b, key) if key else a.crossJoin(b)
+    # The number of tasks follows the output: from its input Spark would choose one.
+    n_cells = pairs.agg(F.sum(F.size("u").cast("bigint") * F.size("w"))).first()[0] or 0
+    dealt = pairs.repartition(1 + n_cells // CELLS_PER_TASK, *keys, "u_piece", "w_piece")
+    cells = dealt.select(*keys, "w", F.explode("u").alias("a")).select(
+        *keys, "a", F.explode("w").alias("b"))
+    value = F.col("a.v") + F.col("b.v") if op == "sum" else F.col("a.v") * F.col("b.v")
+    return cells.select(*keys, F.col("a.i").alias("i"), F.col("b.i").alias("j"), value.alias("v"))
 
 
 def encode_lines(rows: DataFrame, key: str, pos: str = "i", value: str = "v") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from statframe.operators import diagnostics
 from statframe.operators.latest import latest_per_key
 from statframe.session import scratch_path
+from statframe.sources.loads import merge_load
 from statframe.sources.tables import read_table
 
 BURN_IN = 50
@@ -51,12 +52,11 @@ stored AS (
 def chain_draws_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the draw log into the stored draws table keyed by (chain_id, iter).
 
-    The table is a pure function of the log rows, so a rerun over the same
-    rows, in any order or batching, writes the same table.
+    Earlier loads into ``out_dir`` are kept, and a load given again adds nothing.
+    A row that two different loads hold counts as two copies.
     """
     out = out_dir or scratch_path(spark, "stored_draws")
-    stored_draws(spark, data_dir).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return merge_load(read_table(spark, data_dir, "chain_draws"), out, stored_draws_frame)
 
 
 CHAIN_DRAWS_MERGE_SQL = """

@@ -16,6 +16,7 @@ from statframe.functions.formatting import format_double_array_udf
 from statframe.operators import matrix as mx
 from statframe.operators.latest import latest_per_key
 from statframe.session import scratch_path
+from statframe.sources.loads import merge_load
 from statframe.sources.tables import read_table
 
 
@@ -253,22 +254,28 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "matrix_rows")
 
 
-def matrix_rows_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge row deliveries into the current table keyed by (matrix_id, i).
+def current_rows_frame(deliveries: DataFrame) -> DataFrame:
+    """Current matrix rows with ``versions`` and ``first_loaded_ts``.
 
     One hash partitioning on (matrix_id, i) serves both collapsing copies and
-    picking the latest load.  The table depends only on the deliveries, so a
-    rerun writes the same table.
+    picking the latest load.
     """
-    rows = _rows(spark, data_dir).repartition("matrix_id", "i").dropDuplicates(
+    rows = deliveries.repartition("matrix_id", "i").dropDuplicates(
         ["matrix_id", "i", "loaded_ts"])
     cur = latest_per_key(rows, ["matrix_id", "i"], ["loaded_ts"], ["values"],
                             extra=[F.count(F.lit(1)).alias("versions"),
                                    F.min("loaded_ts").alias("first_loaded_ts")])
+    return cur.select("matrix_id", "i", "values", "loaded_ts", "versions", "first_loaded_ts")
+
+
+def matrix_rows_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge row deliveries into the current table keyed by (matrix_id, i).
+
+    Earlier loads into ``out_dir`` are kept.  Loading the same rows again, in
+    any order or batching, gives the same table.
+    """
     out = out_dir or scratch_path(spark, "matrix_rows_current")
-    cur.select("matrix_id", "i", "values", "loaded_ts", "versions", "first_loaded_ts") \
-        .write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return merge_load(_rows(spark, data_dir), out, current_rows_frame)
 
 
 CURRENT_ROWS_CTE = """

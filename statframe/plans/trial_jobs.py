@@ -13,6 +13,7 @@ from statframe.functions.density import polynomial_density
 from statframe.operators.export import attach_params as attach_shared
 from statframe.operators.latest import latest_per_key
 from statframe.session import scratch_path
+from statframe.sources.loads import merge_load
 from statframe.sources.tables import read_table
 
 TRIAL_PAYLOAD = ["unit_id", "trial_ts", "outcome", "amount", "channel"]
@@ -37,12 +38,11 @@ def current_trials_frame(trials: DataFrame) -> DataFrame:
 def trials_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge deliveries into the current trials table keyed by trial_id.
 
-    The table is derived from the deliveries alone, so loading the same rows
-    again, in any order or batching, writes the same table.
+    Earlier loads into ``out_dir`` are kept.  Loading the same rows again, in
+    any order or batching, gives the same table.
     """
     out = out_dir or scratch_path(spark, "trials_current")
-    current_trials_frame(read_table(spark, data_dir, "trials")).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return merge_load(read_table(spark, data_dir, "trials"), out, current_trials_frame)
 
 
 TRIALS_UPSERT_SQL = """

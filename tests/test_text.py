@@ -114,15 +114,6 @@ def test_document_line_counts(spark, sf0001, sf001):
     assert mid.report == "Lines with a: 8449, Lines with b: 5684"
 
 
-def test_term_automaton_matches_inline_counts(spark, sf0001):
-    lines = text_jobs.line_texts(spark.read.parquet(os.path.join(sf0001, "text_lines.parquet")))
-    terms = [(r.term_id, r.term) for r in
-             spark.read.parquet(os.path.join(sf0001, "search_terms.parquet")).collect()]
-    inline = {r.idx: r.lines for r in text_jobs._terms_inline(lines, terms).collect()}
-    auto = {r.idx: r.lines for r in text_jobs._terms_automaton(lines, terms).collect()}
-    assert {k: v for k, v in inline.items() if v} == auto
-
-
 def test_top_files_ranks(spark, sf001):
     top = text_jobs.top_files_by_matches(spark, sf001).orderBy("rank").collect()
     assert [r.rank for r in top] == list(range(1, len(top) + 1))
@@ -141,9 +132,9 @@ def test_approx_distinct_within_five_percent(spark, sf001):
 def test_text_roundtrip_keeps_every_line(spark, sf001):
     out = text_jobs.text_files_roundtrip(spark, sf001)
     clean = text_jobs.clean_lines_frame(spark.read.parquet(os.path.join(sf001, "text_lines.parquet")))
-    clean = clean.filter(F.col("value").isNotNull())
-    ok = clean.filter(~(F.col("value").contains("\n") | F.col("value").contains("\r")))
-    want = {r.file_path: (r.n, r.c) for r in ok.groupBy("file_path").agg(
+    ok = clean.filter(F.col("value").isNotNull()).filter(~(F.col("value").contains("\n") | F.col("value").contains("\r")))
+    want = {r.file_path: (0, 0) for r in clean.select("file_path").collect()}
+    want |= {r.file_path: (r.n, r.c) for r in ok.groupBy("file_path").agg(
         F.count("*").alias("n"), F.sum(F.length("value")).alias("c")).collect()}
     got = {r.file_path: (r.n_lines, r.n_chars) for r in out.collect()}
     assert got == want
@@ -168,16 +159,38 @@ def test_clean_lines_quarantine(spark, scratch):
     assert len(again) == 5
 
 
-def test_many_terms_take_several_automaton_passes(spark, scratch, monkeypatch):
+def test_terms_of_any_length_and_number(spark, scratch):
     t0 = datetime(2026, 1, 1)
     rows = [("f", i, text, t0, t0) for i, text in
-            enumerate(["alpha", "beta", "gamma ä", "", None, "Straße", "STRASSE"])]
+            enumerate(["alpha", "beta", "gamma ä", "", None, "Straße", "STRASSE", "a😀b 100%_x"])]
     write_table(spark, scratch, "text_lines", rows, SCHEMAS["text_lines"])
-    terms = ["a", "b", "", "ä", "ß", "SS", "x", "mm", "Str", "a", "e"]
+    terms = ["a", "b", "", "ä", "ß", "SS", "x", "mm", "Str", "a", "e", "alpha", "alphas", "😀b 1", "%_"]
+    terms += [f"term {k}" for k in range(2_000)]
     write_table(spark, scratch, "search_terms", [(i, t, t0) for i, t in enumerate(terms)],
                 "term_id bigint, term string, added_ts timestamp")
-    monkeypatch.setattr(text_jobs, "INLINE_TERM_LIMIT", 2)
-    monkeypatch.setattr(text_jobs, "AUTOMATON_TERMS", 4)
     got = {r.term_id: r.lines for r in text_jobs.count_containing_terms(spark, scratch).collect()}
     texts = [r[2] for r in rows if r[2] is not None]
     assert got == {i: sum(t in x for x in texts) for i, t in enumerate(terms)}
+
+
+def test_line_matches_compare_texts_only_where_latest_rows_disagree(spark):
+    t0, t1 = datetime(2026, 1, 1), datetime(2026, 1, 2)
+    rows = [("f", 1, "a", t0, t0), ("f", 1, "b", t0, t1),    # the later row counts
+            ("f", 2, "ab", t0, t1), ("f", 2, "b", t0, t1),   # tied: the greater text
+            ("f", 3, None, t0, t1), ("f", 3, "a", t0, t1),   # tied: null is lowest
+            ("f", 4, "a", t0, t0), ("f", 4, None, t0, t1),
+            ("f", 5, "a", t0, None), ("f", 5, "b", t0, datetime(1950, 1, 1)),
+            (None, None, "a", t0, t0), (None, None, "b", t0, t0)]
+    got = {r.line_no: (r.has_text, r.has_a, r.has_b) for r in text_jobs.line_matches(
+        spark.createDataFrame(rows, SCHEMAS["text_lines"])).collect()}
+    assert got == {1: (True, False, True), 2: (True, False, True), 3: (True, True, False),
+                   4: (False, False, False), 5: (True, False, True), None: (True, False, True)}
+
+
+def test_roundtrip_of_marks_long_paths_and_files_without_text(spark, scratch):
+    t0 = datetime(2026, 1, 1)
+    rows = [("marked", 0, "\ufeffone", t0, t0), ("marked", 1, "\ufefftwo", t0, t0),
+            ("p" * 300, 0, "x", t0, t0), ("empty", 0, None, t0, t0), ("broken", 0, "a\nb", t0, t0)]
+    write_table(spark, scratch, "text_lines", rows, SCHEMAS["text_lines"])
+    got = sorted(map(tuple, text_jobs.text_files_roundtrip(spark, scratch).collect()))
+    assert got == [("broken", 0, 0, 1), ("empty", 0, 0, 0), ("marked", 2, 8, 0), ("p" * 300, 1, 1, 0)]
