@@ -99,3 +99,13 @@ def test_chain_keeps_separate_passages_apart():
     a = plain_words(" ".join(one + prose(3, 900).split() + two))
     b = plain_words(" ".join(two + prose(4, 900).split() + one))
     assert sorted(x[:4] for x in shared_passages(a, b)) == [(0, 60, 960, 1020), (960, 1020, 0, 60)]
+
+
+def test_passages_in_the_same_order_survive_any_gap():
+    one, two = prose(1, 60).split(), prose(2, 60).split()
+    a = plain_words(" ".join(one + two))
+    for gap in (30, 60, 100, 170, 250):
+        b = plain_words(" ".join(one + prose(3, gap).split() + two))
+        found = sorted(x[:4] for x in shared_passages(a, b))
+        assert found == ([(0, 120, 0, 150)] if gap == 30 else
+                         [(0, 60, 0, 60), (60, 120, 60 + gap, 120 + gap)])
