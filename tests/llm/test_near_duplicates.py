@@ -109,3 +109,17 @@ def test_passages_in_the_same_order_survive_any_gap():
         found = sorted(x[:4] for x in shared_passages(a, b))
         assert found == ([(0, 120, 0, 150)] if gap == 30 else
                          [(0, 60, 0, 60), (60, 120, 60 + gap, 120 + gap)])
+
+
+def test_evenly_changed_passages_are_all_found(spark):
+    rows, expected = [], set()
+    for k in range(60):
+        every, n_words = (5, 7, 10)[k % 3], (50, 60, 75)[k // 3 % 3]
+        passage = prose(1000 + k, n_words).split()
+        changed = [f"new{k}x{at}" if at % every == every // 2 else word
+                   for at, word in enumerate(passage)]
+        rows += [(2 * k, f"{prose(2000 + k, 90)} {' '.join(passage)} {prose(3000 + k, 40)}"),
+                 (2 * k + 1, f"{prose(4000 + k, 30)} {' '.join(changed)} {prose(5000 + k, 70)}")]
+        expected.add((2 * k + 1, 2 * k))
+    found = find_shared_passages(table(spark, rows)).collect()
+    assert {(row.doc_id, row.other_id) for row in found} == expected
