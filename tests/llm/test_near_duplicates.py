@@ -123,3 +123,12 @@ def test_evenly_changed_passages_are_all_found(spark):
         expected.add((2 * k + 1, 2 * k))
     found = find_shared_passages(table(spark, rows)).collect()
     assert {(row.doc_id, row.other_id) for row in found} == expected
+
+
+def test_cut_off_copies_hide_no_passage(spark):
+    passage = prose(77, 60).split()
+    rows = [(1, f"{' '.join(passage[:45])} {prose(1, 60)}"),
+            (2, f"{prose(2, 60)} {' '.join(passage[15:])}")]
+    rows += [(k, f"{prose(k, 40)} {' '.join(passage)} {prose(90 + k, 40)}") for k in (3, 4, 5, 6)]
+    found = find_shared_passages(table(spark, rows)).collect()
+    assert {(row.doc_id, row.other_id) for row in found} == {(4, 3), (5, 3), (6, 3)}
