@@ -26,9 +26,10 @@ from statframe.llm.labelling import is_held_out, labelled_rows
 from statframe.sources.tables import read_table
 
 # Cyrillic and Greek letters that look like a Latin one, and the Latin letters in the same order.
-LOOKALIKES = ("аеорсухкмтвнѕіјԁɡһӏαορυνικτε", "aeopcyxkmtbhsijdghlaopuvikte")
-# Digits used in place of letters, and those letters.
-DIGITS = ("013457", "oleast")
+LOOKALIKES = ("аеорсухкмтвнѕіјԁɡһӏαορυνικτε", "aeopcyxkmtbhsljdghlaopuvlkte")
+# Digits used in place of letters, and those letters.  As 1 stands for i and for l, all three are
+# one letter.
+DIGITS = ("013457i", "oleastl")
 # Common insults, known before any label is seen, and the weight of each.
 SEED_WORDS = ("bastard", "clown", "creep", "disgusting", "dumb", "filth", "idiot", "jerk", "loser",
               "moron", "pathetic", "scum", "stupid", "trash", "vermin", "worthless")
@@ -48,7 +49,7 @@ _FOLDS = str.maketrans(LOOKALIKES[0] + DIGITS[0], LOOKALIKES[1] + DIGITS[1])
 
 
 def folded_words(text: str | None) -> list[str]:
-    """The words of a text in lower case, look-alikes and digits as Latin letters."""
+    """The words of a text in lower case, look-alikes and digits as Latin letters, i as l."""
     text = (text or "").lower()
     if not text.isascii():
         text = unicodedata.normalize("NFC", text)
@@ -71,9 +72,12 @@ class ToxicLexicon:
     def _matcher(self) -> ahocorasick.Automaton:
         """All patterns start with a blank, so they match at word starts only."""
         if self._automaton is None:
-            patterns = {f" {phrase} ": 0.0 for phrase in self.exceptions}
-            patterns |= {f" {word} ": weight for word, weight in self.words.items()}
-            patterns |= {f" {stem}": weight for stem, weight in self.stems.items()}
+            def folded(term: str) -> str:
+                return " ".join(folded_words(term))
+
+            patterns = {f" {folded(phrase)} ": 0.0 for phrase in self.exceptions}
+            patterns |= {f" {folded(word)} ": weight for word, weight in self.words.items()}
+            patterns |= {f" {folded(stem)}": weight for stem, weight in self.stems.items()}
             self._automaton = ahocorasick.Automaton()
             for pattern, weight in patterns.items():
                 self._automaton.add_word(pattern, (len(pattern), weight))
@@ -135,8 +139,9 @@ def learn_lexicon(labelled: Iterable[tuple[str | None, int]]) -> ToxicLexicon:
     words = {term: weight for term, weight in telling.items()
              if term[0] != "^" and not any(s[1:] in stems for s in _stems({term}))}
     # A seed word that harmless texts use as often as toxic ones is left out.
-    common = Counter(word for words_ in clean_texts for word in words_ & set(SEED_WORDS))
-    words = {w: SEED_WEIGHT for w in SEED_WORDS
+    seeds = folded_words(" ".join(SEED_WORDS))
+    common = Counter(word for words_ in clean_texts for word in words_ & set(seeds))
+    words = {w: SEED_WEIGHT for w in seeds
              if common[w] / len(clean_texts) <= toxic.get(w, 0) / len(toxic_texts)} | words
     lexicon = ToxicLexicon(words, stems)
     lexicon.cut = _best_cut([(lexicon.density(text)[0], label) for text, label, _ in labelled])

@@ -37,3 +37,15 @@ def test_exception_phrases_excuse_a_hit():
 def test_without_toxic_labels_only_known_insults_count():
     lexicon = learn_lexicon([("fine", 0)])
     assert lexicon.density("an idiot")[0] > 0 and lexicon.density("fine")[0] == 0
+
+
+def test_digits_in_place_of_letters_score_as_the_plain_spelling():
+    lexicon = ToxicLexicon({"idiot": 4.0, "vile": 3.0, "loser": 2.0}, {"stink": 5.0},
+                           ("vile fish",))
+    for plain, spelled in (("idiot", "1d10t"), ("idiot", "1diot"), ("vile", "v1le"),
+                           ("vile", "vi1e"), ("loser", "1oser"), ("stinker", "st1nker")):
+        assert lexicon.density(f"you {spelled}") == lexicon.density(f"you {plain}")
+        assert lexicon.density(f"you {plain}")[1] == 1
+    assert lexicon.density("a v1le f1sh") == (0.0, 0)
+    learned = learn_lexicon([*labelled(), ("fine", 0)])
+    assert learned.density("1d1ot")[0] == learned.density("idiot")[0] > 0
