@@ -23,7 +23,7 @@ CANDIDATE_TEXT = r"[0-9][A-Za-z0-9+/_-]{7}|[A-Za-z0-9+/_-]{7}[0-9]"
 MASK = "[SECRET]"
 MIN_PROBABILITY = 0.5
 
-# Labelled findings that the forest is fitted on at most (those of least hash).
+# Different findings of each label that the forest is fitted on at most (those of least hash).
 MAX_LABELLED = 20_000
 N_TREES = 20
 DEPTH = 5
@@ -107,14 +107,23 @@ def score_findings(candidates: DataFrame, labelled: DataFrame) -> DataFrame:
     labels of one kind only, every candidate gets that label; without any, 1,
     so that nothing passes unseen.
     """
-    sample = labelled.select("label", finding_features().alias("features"), F.xxhash64(
-        "candidate", "before", "after", "path").alias("order")).orderBy("order").limit(MAX_LABELLED)
-    sample = staged(sample, "labelled-findings")
-    kinds = [row["label"] for row in sample.select("label").distinct().collect()]
-    if len(kinds) < 2:
-        return candidates.withColumn("probability", F.lit(kinds[0] if kinds else 1.0))
-    forest = RandomForestClassifier(numTrees=N_TREES, maxDepth=DEPTH, seed=7).fit(
-        sample.select("label", array_to_vector("features").alias("features")))
+    # Copies count once, and each label has its own sample, so that neither many copies nor many
+    # harmless strings leave rare secrets out.
+    different = labelled.select(
+        F.col("label").cast("double").alias("label"), finding_features().alias("features"),
+        F.xxhash64("candidate", "before", "after").alias("order")).groupBy("label", "order").agg(
+        F.min("features").alias("features"))
+    samples = [different.filter(F.col("label") == label).orderBy("order").limit(MAX_LABELLED)
+               for label in (0.0, 1.0)]
+    sample = staged(samples[0].union(samples[1]), "labelled-findings")
+    sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        return candidates.withColumn("probability", F.lit(next(iter(sizes), 1.0)))
+    weight = F.when(F.col("label") == 1, 1 / sizes[1.0]).otherwise(1 / sizes[0.0])
+    forest = RandomForestClassifier(
+        numTrees=N_TREES, maxDepth=DEPTH, seed=7, weightCol="weight").fit(sample.select(
+            "label", array_to_vector("features").alias("features"),
+            (weight * sum(sizes.values()) / 2).alias("weight")))
     scored = forest.transform(candidates.select(
         F.struct("*").alias("finding"), array_to_vector(finding_features()).alias("features")))
     return scored.select("finding.*", vector_to_array("probability")[1].alias("probability"))
