@@ -1,7 +1,8 @@
 """Leaked credentials in texts: wide candidates, narrowed by a random forest.
 
-Any long run of token characters with a digit is a candidate, which catches
-most secrets and many harmless strings: card and order numbers, digests, ids.
+Candidates are values assigned to a credential's name, keys of known formats,
+private-key blocks, and any long run of token characters with a digit.  The last
+catch many harmless strings too: card and order numbers, digests, ids.
 A random forest removes those.  It sees the candidate's length, how its
 characters change between kinds, how much of it is made of common words, the
 document's path and the neighbouring words.  All steps run in Spark's own
@@ -18,8 +19,25 @@ from pyspark.sql import functions as F
 from statframe.llm.staging import staged
 from statframe.sources.tables import read_table
 
-CANDIDATE = r"[A-Za-z0-9+/_-]{16,}+={0,2}"
-CANDIDATE_TEXT = r"[0-9][A-Za-z0-9+/_-]{7}|[A-Za-z0-9+/_-]{7}[0-9]"
+# Names whose assigned value is a credential, and what stands between the two.
+SECRET_NAME = ("(?i:token|secret|passw(?:or)?d|passphrase|pwd|api[_-]?key|access[_-]?key|"
+               "secret[_-]?key|private[_-]?key|credential)")
+QUOTED_VALUE = SECRET_NAME + r"[\"']?\s{0,3}[=:]\s{0,3}[\"']"
+PLAIN_VALUE = SECRET_NAME + r"(?:=|: {1,3})"
+# Keys that their own form gives away, and whole blocks of private keys.
+KNOWN_KEY = (r"(?<![A-Za-z0-9])(?:A[KS]IA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|github_pat_\w{22,}+|"
+             r"glpat-[\w-]{20,}+|xox[abeoprs]-[\w-]{10,}+|AIza[\w-]{35}|"
+             r"[rs]k_(?:live|test)_[A-Za-z0-9]{16,}+|eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+)"
+             r"(?![A-Za-z0-9])")
+KEY_BLOCK = (r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY(?: BLOCK)?-----[\s\S]*?"
+             r"-----END (?:[A-Z]+ ){0,3}PRIVATE KEY(?: BLOCK)?-----")
+# The short look back comes first, as the long one is slow.
+CANDIDATE = "|".join([
+    KEY_BLOCK, rf"(?<=\")(?<={QUOTED_VALUE})[^\"\r\n]++", rf"(?<=')(?<={QUOTED_VALUE})[^'\r\n]++",
+    rf"(?<=[= ])(?<={PLAIN_VALUE})(?=\S{{0,99}}[0-9])[^\s\"'&;,<>)]++", KNOWN_KEY,
+    r"[A-Za-z0-9+/_-]{16,}+={0,2}"])
+CANDIDATE_TEXT = "|".join([r"[0-9][A-Za-z0-9+/_-]{7}|[A-Za-z0-9+/_-]{7}[0-9]", QUOTED_VALUE,
+                           PLAIN_VALUE, KNOWN_KEY, "PRIVATE KEY"])
 MASK = "[SECRET]"
 MIN_PROBABILITY = 0.5
 
@@ -51,13 +69,20 @@ def find_candidates(documents: DataFrame, id_col: str = "doc_id", text_col: str
         # One more part than runs: what stands before, between and after them.
         F.split(text, CANDIDATE, -1).alias("parts"))
     found = rows.select("id", "text_key", "path", "parts", "runs", F.posexplode("runs").alias(
-        "place", "candidate")).filter(F.col("candidate").rlike("[0-9]"))
+        "place", "candidate"))
     return found.select(
         "id", "text_key", "place", "candidate",
         F.right(F.concat(F.coalesce(F.get("runs", F.col("place") - 1), F.lit("")),
                          F.get("parts", F.col("place"))), F.lit(60)).alias("before"),
         F.left(F.get("parts", F.col("place") + 1), F.lit(40)).alias("after"),
-        F.coalesce("path", F.lit("")).alias("path"))
+        F.coalesce("path", F.lit("")).alias("path")).filter(
+        F.col("candidate").rlike("[0-9]") | is_plain_secret())
+
+
+def is_plain_secret() -> Column:
+    """Whether a finding is a secret by its own form or by the name it is assigned to."""
+    return (F.col("candidate").rlike(f"{KNOWN_KEY}|^-----BEGIN ")
+            | F.col("before").rlike(f"(?:{QUOTED_VALUE}|{PLAIN_VALUE})$"))
 
 
 def _matches(text: str, pattern: str) -> Column:
@@ -87,8 +112,8 @@ def finding_features() -> Column:
 def label_by_context(candidates: DataFrame) -> DataFrame:
     """Labelled findings from contexts that leave no doubt.
 
-    A quoted value assigned to the name of a credential is a secret.  A string of
-    digits alone, one in a web address, and one that neither follows a
+    A key of a known format and a value assigned to the name of a credential are
+    secrets wherever they stand.  Of the rest, a string of digits alone, one in a web address, and one that neither follows a
     credential's name nor is assigned to anything are not.  Others stay
     unlabelled; the forest decides on them by what they share with these.
     """
@@ -97,7 +122,7 @@ def label_by_context(candidates: DataFrame) -> DataFrame:
                 | ~(F.col("before").rlike(r"[=:]\s*[\"']?$")
                     | F.col("before").rlike(rf"(?i)({CREDENTIAL_WORDS})\W*\w*\W*$")))
     return candidates.withColumn(
-        "label", F.when(harmless, 0.0).when(named, 1.0)).filter("label IS NOT NULL")
+        "label", F.when(is_plain_secret(), 1.0).when(harmless, 0.0).when(named, 1.0)).filter("label IS NOT NULL")
 
 
 def score_findings(candidates: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -134,12 +159,16 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, id_col
     """All candidates with their probability and ``is_secret``.
 
     Without labelled findings of the caller's own, those that
-    ``label_by_context`` finds in the documents are used.
+    ``label_by_context`` finds in the documents are used, and plain secrets need
+    no forest.
     """
     candidates = staged(find_candidates(documents, id_col, text_col, path_col), "secrets")
     if labelled is None:
-        labelled = label_by_context(candidates)
-    return score_findings(candidates, labelled).withColumn(
+        scored = score_findings(candidates, label_by_context(candidates)).withColumn(
+            "probability", F.when(is_plain_secret(), 1.0).otherwise(F.col("probability")))
+    else:
+        scored = score_findings(candidates, labelled)
+    return scored.withColumn(
         "is_secret", F.col("probability") >= MIN_PROBABILITY)
 
 
@@ -157,10 +186,12 @@ def mask_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     Only documents that hold a secret are joined; the others pass the scan.
     """
     secrets = scan_secrets(documents, id_col=id_col, text_col=text_col).filter("is_secret")
-    # Longer values first, as one may be part of another.
-    values = F.sort_array(F.collect_set(F.struct(F.length("candidate").alias("n"), "candidate")),
-                          asc=False)["candidate"]
-    secrets = secrets.groupBy("id", "text_key").agg(values.alias("values"))
+    # Long values are masked wherever they stand, longer ones first, as one may be part of another.
+    # Short ones are masked in their place only, as they may be common words.
+    values = F.sort_array(F.collect_set(F.when(F.length("candidate") >= 16, F.struct(
+        F.length("candidate").alias("n"), "candidate"))), asc=False)["candidate"]
+    secrets = secrets.groupBy("id", "text_key").agg(
+        values.alias("values"), F.collect_set("place").alias("places"))
     text = F.col(f"`{text_col}`")
     suspect = F.coalesce(text.rlike(CANDIDATE_TEXT), F.lit(False))
     rows = documents.filter(suspect).select(
@@ -168,8 +199,13 @@ def mask_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.xxhash64(text).alias("own_key"))
     joined = rows.join(secrets, F.col("own_id").eqNullSafe(F.col("id"))
                        & (F.col("own_key") == F.col("text_key")), "left")
+    whole_text = F.col(f"document.`{text_col}`")
+    parts = F.split(whole_text, CANDIDATE, -1)
+    runs = F.regexp_extract_all(whole_text, F.lit(CANDIDATE), F.lit(0))
+    in_place = F.concat(F.get(parts, F.lit(0)), F.array_join(F.transform(runs, lambda run, k: F.concat(
+        F.when(F.array_contains("places", k), MASK).otherwise(run), F.get(parts, k + 1))), ""))
     masked = F.aggregate(F.coalesce("values", F.array().cast("array<string>")),
-                         F.col(f"document.`{text_col}`"),
+                         F.when(F.col("places").isNull(), whole_text).otherwise(in_place),
                          lambda whole, value: F.replace(whole, value, F.lit(MASK)))
     columns = [masked.alias(c) if c == text_col else F.col(f"document.`{c}`").alias(c)
                for c in documents.columns]
