@@ -5,7 +5,7 @@ inclusive) and the floor 1e-8 elsewhere, NaN and the infinities included.
 Powers are written as products so that every engine computes the same bits.
 The binomial target x^k (1 - x)^(n - k) on the open interval (0, 1), and 0
 elsewhere, is evaluated in log space so that ratios stay exact when the
-density itself underflows.
+density itself underflows.  So is that of a mean amount.
 """
 
 from __future__ import annotations
@@ -55,3 +55,8 @@ def binomial_log_density_np(x: np.ndarray, n: np.ndarray, k: np.ndarray) -> np.n
     with np.errstate(divide="ignore", invalid="ignore"):
         logp = k * np.log(safe) + (n - k) * np.log1p(-safe)
     return np.where(inside, logp, -np.inf)
+
+
+def mean_amount_log_density_np(x: np.ndarray, count: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Log density of the log of a mean, given exponential amounts by their count and total."""
+    return -count * x - total * np.exp(-x)

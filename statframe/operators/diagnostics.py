@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statframe.sources.staging import staged
+
 
 def with_previous(draws: DataFrame, key: str = "chain_id") -> DataFrame:
     """Attach ``prev_x``, the draw at iter - 1 when stored, by an equi-join.
@@ -53,10 +55,11 @@ def exact_quantiles(draws: DataFrame, probs: dict[str, float], key: str = "chain
     """
     spark = draws.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (draws.select(key, "x").repartitionByRange(parts, key, "x")
-               .sortWithinPartitions(key, "x")
-               .select(key, "x", F.spark_partition_id().alias("pid"),
-                       F.monotonically_increasing_id().alias("row")))
+    # Written once: range bounds are sampled, so a second pass could cut elsewhere.
+    ordered = staged(draws.select(key, "x").repartitionByRange(parts, key, "x")
+                     .sortWithinPartitions(key, "x")
+                     .select(key, "x", F.spark_partition_id().alias("pid"),
+                             F.monotonically_increasing_id().alias("row")), "ordered-draws")
     pieces = ordered.groupBy(key, "pid").agg(F.count(F.lit(1)).alias("cnt"),
                                             F.min("row").alias("first_row"))
     before = Window.partitionBy(key).orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,20 +5,23 @@ exactly every (i, j) of its m x n shape (m = max i + 1, n = max j + 1) and
 no value is null.  A row matrix is valid when its current rows are exactly
 i = 0..m-1, all of one length n >= 1, with no null element.
 
-Products are equi-joins on the shared index followed by a grouped sum; the
-sum combines partially after the join, so the shuffle carries at most one
-partial per output cell and task.  Adaptive execution splits skewed join
-partitions of a very large matrix.
+Products cut both matrices into square blocks and join those on the shared index,
+so that each number moves once per block of the other matrix, not once per cell.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statframe.operators.latest import latest_per_key
 
 MATRIX_KEYS = ["matrix_id", "i", "j"]
+# Rows and columns of a block, and pairs of blocks that one task multiplies and adds up.
+BLOCK = 256
+BLOCKS_SUMMED = 16
 
 
 def per_cell(cells: DataFrame) -> DataFrame:
@@ -67,21 +70,49 @@ def transpose(cells: DataFrame) -> DataFrame:
     return cells.select("matrix_id", F.col("j").alias("i"), F.col("i").alias("j"), "v")
 
 
+def _blocks(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Square blocks of a dense matrix: block row and column, width, and values in row order."""
+    return cells.groupBy(*keys, F.floor(F.col("i") / BLOCK).alias("block_i"),
+                         F.floor(F.col("j") / BLOCK).alias("block_j")).agg(
+        (F.max("j") - F.min("j") + 1).alias("width"),
+        F.sort_array(F.collect_list(F.struct("i", "j", "v")))["v"].alias("values"))
+
+
 def multiply(a: DataFrame, b: DataFrame, key: str | None = "matrix_id") -> DataFrame:
-    """C[i, j] = sum over t of A[i, t] * B[t, j], per ``key`` when given."""
+    """C[i, j] = sum over t of A[i, t] * B[t, j], per ``key`` when given, for dense matrices.
+
+    Blocks that share t are joined and multiplied by NumPy, up to ``BLOCKS_SUMMED``
+    of them for one block of C, so a task's memory does not depend on the shapes.
+    """
     keys = [key] if key else []
-    left = a.select(*keys, "i", F.col("j").alias("t"), F.col("v").alias("va"))
-    right = b.select(*keys, F.col("i").alias("t"), "j", F.col("v").alias("vb"))
-    joined = left.join(right, keys + ["t"])
-    return joined.groupBy(*keys, "i", "j").agg(F.sum(F.col("va") * F.col("vb")).alias("v"))
+    left = _blocks(a, keys).select(*keys, "block_i", F.col("block_j").alias("t"),
+                                   F.col("width").alias("inner"), F.col("values").alias("of_a"))
+    right = _blocks(b, keys).select(*keys, F.col("block_i").alias("t"), "block_j", "width",
+                                    F.col("values").alias("of_b"))
+
+    def product(pairs: pd.DataFrame) -> pd.DataFrame:
+        # Infinite and missing numbers spread as they do in plain sums.
+        with np.errstate(all="ignore"):
+            c = sum(x.reshape(-1, inner) @ y.reshape(inner, -1) for x, y, inner in zip(
+                pairs["of_a"], pairs["of_b"], pairs["inner"]))
+        first = pairs.iloc[0]
+        i, j = np.indices(c.shape)
+        found = {k: first[k] for k in keys} | {
+            "i": i.ravel() + first["block_i"] * BLOCK, "j": j.ravel() + first["block_j"] * BLOCK,
+            "v": c.ravel()}
+        return pd.DataFrame(found)
+
+    schema = ", ".join([f"{k} bigint" for k in keys] + ["i bigint, j bigint, v double"])
+    parts = left.join(right, keys + ["t"]).groupBy(
+        *keys, "block_i", "block_j", F.floor(F.col("t") / BLOCKS_SUMMED)).applyInPandas(
+        product, schema)
+    return parts.groupBy(*keys, "i", "j").agg(F.sum("v").alias("v"))
 
 
 def gram(cells: DataFrame, key: str = "matrix_id") -> DataFrame:
-    """G = M^T M per key: pairs of cells sharing a row, summed per (i, j)."""
-    left = cells.select(key, F.col("i").alias("r"), F.col("j").alias("i"), F.col("v").alias("va"))
-    right = cells.select(key, F.col("i").alias("r"), F.col("j").alias("j"), F.col("v").alias("vb"))
-    joined = left.join(right, [key, "r"])
-    return joined.groupBy(key, "i", "j").agg(F.sum(F.col("va") * F.col("vb")).alias("v"))
+    """G = M^T M per key."""
+    own = cells.select(F.col(key).alias("matrix_id"), "i", "j", "v")
+    return multiply(transpose(own), own).withColumnRenamed("matrix_id", key)
 
 
 def add(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:

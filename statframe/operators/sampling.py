@@ -11,21 +11,23 @@ Random numbers are counter-based (see :mod:`statframe.functions.rng`), so the
 draws of a chain depend only on (seed, key, iter): reruns, resumed runs and
 any partitioning give identical rows.
 
-Targets are evaluated in log space, which keeps acceptance ratios exact where
-the density itself underflows: a chain row with null ``n`` uses the floored
-polynomial target, otherwise the binomial likelihood x^k (1 - x)^(n - k).
+Targets are log densities, which keeps acceptance ratios exact where the density
+itself underflows.  A caller's own density gets the whole row of each chain, so
+it can have any parameters that the chains table holds.  Without one, a chain row
+with null ``n`` uses the floored polynomial target and any other the binomial
+likelihood x^k (1 - x)^(n - k).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statframe.functions.density import FLOOR, binomial_log_density_np, polynomial_log_density_np
+from statframe.functions.density import binomial_log_density_np, polynomial_log_density_np
 from statframe.functions.rng import SLOTS_PER_STEP, uniforms, uniforms_at_counter
 
 # Tries of the slice shrink loop before a chain is declared failed.
@@ -38,56 +40,46 @@ FAILED_ITER = -1
 DRAWS_SCHEMA = "{key} bigint, iter bigint, x double"
 
 
-def log_target(x: np.ndarray, n: np.ndarray, k: np.ndarray) -> np.ndarray:
-    """Log density per chain: polynomial where ``n`` is NaN, binomial elsewhere."""
-    poly = np.isnan(n)
-    if poly.all():
-        return polynomial_log_density_np(x)
-    if not poly.any():
-        return binomial_log_density_np(x, n, k)
-    out = np.empty_like(x)
-    out[poly] = polynomial_log_density_np(x[poly])
-    out[~poly] = binomial_log_density_np(x[~poly], n[~poly], k[~poly])
-    return out
+class ChainRows(Mapping):
+    """The columns of some rows of a chains table as NumPy arrays, one entry per chain.
+
+    Rows are picked when a column is asked for, so unused columns cost nothing.
+    """
 
+    def __init__(self, columns: dict[str, np.ndarray], picked: np.ndarray | slice = slice(None)):
+        self._columns, self._picked = columns, picked
 
-def _poly_log(x: np.ndarray) -> np.ndarray:
-    t = 2.0 - x
-    c = x * x * x + 1.0
-    inside = (x >= 0.0) & (x <= 2.0)
-    return np.log(np.where(inside, (t * t) * (c * c * c), FLOOR))
+    def __getitem__(self, name: str) -> np.ndarray:
+        return self._columns[name][self._picked]
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._columns)
 
-def _binom_log(x: np.ndarray, n: np.ndarray, k: np.ndarray) -> np.ndarray:
-    inside = (x > 0.0) & (x < 1.0)
-    safe = np.where(inside, x, 0.5)
-    return np.where(inside, k * np.log(safe) + (n - k) * np.log1p(-safe), -np.inf)
+    def __len__(self) -> int:
+        return len(self._columns)
 
 
-def _target_for(n: np.ndarray, k: np.ndarray, log_density=None):
-    """A log-target function of (x, idx) specialised once per group of chains.
+# The log density of one state per chain, given the chains' rows.
+LogDensity = Callable[[np.ndarray, Mapping[str, np.ndarray]], np.ndarray]
 
-    ``log_density(x, n, k)``, when given, replaces the built-in targets; it
-    receives the states and the matching ``n`` and ``k`` of the live chains.
-    Callers run it under ``np.errstate(all="ignore")``; IEEE results (inf,
-    NaN) are exactly what the acceptance rules expect.
-    """
-    if log_density is not None:
-        return lambda x, idx: np.asarray(log_density(x, n[idx], k[idx]), dtype=np.float64)
+
+def success_rate_log_density(x: np.ndarray, chain: Mapping[str, np.ndarray]) -> np.ndarray:
+    """The built-in targets: polynomial where the chain's ``n`` is missing, else binomial."""
+    n = chain["n"]
     poly = np.isnan(n)
     if poly.all():
-        return lambda x, idx: _poly_log(x)
-    if not poly.any():
-        return lambda x, idx: _binom_log(x, n[idx], k[idx])
+        return polynomial_log_density_np(x)
+    binomial = binomial_log_density_np(x, n, chain["k"])
+    return np.where(poly, polynomial_log_density_np(x), binomial) if poly.any() else binomial
+
+
+def _target_for(rows: dict[str, np.ndarray], log_density: LogDensity):
+    """``log_density`` as a function of the states and places of the live chains.
 
-    def mixed(x, idx):
-        p = poly[idx]
-        out = np.empty_like(x)
-        out[p] = _poly_log(x[p])
-        q = ~p
-        out[q] = _binom_log(x[q], n[idx][q], k[idx][q])
-        return out
-    return mixed
+    Callers run it under ``np.errstate(all="ignore")``; IEEE results (inf,
+    NaN) are exactly what the acceptance rules expect.
+    """
+    return lambda x, idx: np.asarray(log_density(x, ChainRows(rows, idx)), dtype=np.float64)
 
 
 def _groups(order: np.ndarray, lengths: np.ndarray, max_cells: int) -> Iterator[np.ndarray]:
@@ -118,8 +110,8 @@ def _windows(t0: int, t1: int, m: int, max_cells: int):
         yield w0, min(t1, w0 + width)
 
 
-def _metropolis_group(keys, x, first, last, scale, stream, n, k, key_name, log_density=None,
-                      max_cells=MAX_CELLS):
+def _metropolis_group(keys, x, first, last, scale, stream, rows, key_name, log_density,
+                      max_cells):
     """Advance chains from iter ``first`` to ``last`` (exclusive), all at once.
 
     Steps run in windows of at most ``max_cells`` draws, each emitted when
@@ -128,7 +120,7 @@ def _metropolis_group(keys, x, first, last, scale, stream, n, k, key_name, log_d
     acceptance uniforms are drawn before its step loop.
     """
     t0, t1 = int(first.min()), int(last.max())
-    target = _target_for(n, k, log_density)
+    target = _target_for(rows, log_density)
     with np.errstate(all="ignore"):
         lx = target(x, slice(None))
         for w0, w1 in _windows(t0, t1, len(keys), max_cells):
@@ -152,8 +144,8 @@ def _metropolis_group(keys, x, first, last, scale, stream, n, k, key_name, log_d
             yield _emit(keys, out, first, last, w0, key_name)
 
 
-def _slice_group(keys, x, first, last, width, fixed, stream, n, k, key_name, log_density=None,
-                 max_cells=MAX_CELLS):
+def _slice_group(keys, x, first, last, width, fixed, stream, rows, key_name, log_density,
+                 max_cells):
     """Advance slice chains step by step; the shrink loop runs only where needed.
 
     Steps run in bounded windows like the Metropolis sampler.  A chain that
@@ -162,7 +154,7 @@ def _slice_group(keys, x, first, last, width, fixed, stream, n, k, key_name, log
     m = len(keys)
     t0, t1 = int(first.min()), int(last.max())
     failed = np.zeros(m, dtype=bool)
-    target = _target_for(n, k, log_density)
+    target = _target_for(rows, log_density)
     with np.errstate(all="ignore"):
         lx = target(x, slice(None))
         for w0, w1 in _windows(t0, t1, m, max_cells):
@@ -258,97 +250,73 @@ def _emit(keys, out, first, last, t0, key_name) -> pd.DataFrame:
                          "x": out[rows, cols]})
 
 
-def _prepare(chains: DataFrame, key: str, partitions: int | None) -> DataFrame:
+def _run_chains(chains: DataFrame, key: str, partitions: int | None, max_cells: int,
+                advance) -> DataFrame:
+    """Draws of ``advance(keys, start, first, last, scale, stream, rows)`` for groups of chains."""
     parts = partitions or max(chains.sparkSession.sparkContext.defaultParallelism, 1)
-    return chains.repartition(parts, key)
+    types = {key: "bigint", "start": "double", "iterations": "bigint", "scale": "double",
+             "stream": "bigint", "first_iter": "bigint", "n": "double", "k": "double"}
+    if "first_iter" not in chains.columns:
+        chains = chains.withColumn("first_iter", F.lit(0))
+    chains = chains.withColumns({c: F.col(c).cast(types[c]) for c in chains.columns if c in types})
+
+    def run(batches):
+        for pdf in batches:
+            rows = {name: pdf[name].to_numpy() for name in pdf.columns}
+            first, last = rows["first_iter"], rows["iterations"]
+            order = np.argsort(first - last, kind="stable")
+            order = order[last[order] > first[order]]
+            for g in _groups(order, last - first, max_cells):
+                own = {name: column[g] for name, column in rows.items()}
+                yield from advance(own[key], own["start"].copy(), own["first_iter"],
+                                   own["iterations"], own["scale"],
+                                   own["stream"].astype(np.uint64), own)
+
+    return chains.repartition(parts, key).mapInPandas(run, DRAWS_SCHEMA.format(key=key))
 
 
 def metropolis_draws(chains: DataFrame, key: str = "chain_id", partitions: int | None = None,
-                     max_cells: int = MAX_CELLS, log_density=None) -> DataFrame:
+                     max_cells: int = MAX_CELLS,
+                     log_density: LogDensity = success_rate_log_density) -> DataFrame:
     """Gaussian random-walk Metropolis-Hastings draws for every chain row.
 
     ``chains`` columns: ``key``, ``start`` (the state before the first step),
     ``iterations``, ``scale`` (proposal standard deviation), ``stream`` (from
-    :func:`statframe.functions.rng.stream_id`), ``n`` and ``k`` (null ``n``
-    selects the polynomial target) and optionally ``first_iter`` (default 0)
-    to continue a chain.  Step t proposes y = x + scale * Z and moves when
-    g(y)/g(x) >= 1 or a uniform falls below it; row ``iter`` t holds the
-    state after step t.  ``log_density(x, n, k)`` (NumPy arrays in and out)
-    replaces the built-in targets when given.  Output: ``key``, ``iter``, ``x``.
+    :func:`statframe.functions.rng.stream_id`), optionally ``first_iter``
+    (default 0) to continue a chain, and whatever the density needs.  Step t
+    proposes y = x + scale * Z and moves when g(y)/g(x) >= 1 or a uniform falls
+    below it; row ``iter`` t holds the state after step t.
+
+    ``log_density(x, chain)`` gives log g for an array of states; ``chain`` maps
+    every column name of ``chains`` to the values of the same chains.  The
+    default needs ``n`` and ``k``.  Output: ``key``, ``iter``, ``x``.
     """
-    if "first_iter" not in chains.columns:
-        chains = chains.withColumn("first_iter", F.lit(0).cast("bigint"))
-    cols = chains.select(F.col(key).cast("bigint").alias("key"), F.col("start").cast("double"),
-                         F.col("iterations").cast("bigint"), F.col("scale").cast("double"),
-                         F.col("stream").cast("bigint"), F.col("n").cast("double"),
-                         F.col("k").cast("double"), F.col("first_iter").cast("bigint"))
-
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf["key"].to_numpy(np.int64)
-            last = pdf["iterations"].to_numpy(np.int64)
-            first = pdf["first_iter"].to_numpy(np.int64)
-            order = np.argsort(-(last - first), kind="stable")
-            for g in _groups(order, last - first, max_cells):
-                g = g[(last[g] - first[g]) > 0]
-                if len(g) == 0:
-                    continue
-                yield from _metropolis_group(
-                    keys[g], pdf["start"].to_numpy(np.float64)[g].copy(), first[g], last[g],
-                    pdf["scale"].to_numpy(np.float64)[g],
-                    pdf["stream"].to_numpy(np.int64)[g].astype(np.uint64),
-                    pdf["n"].to_numpy(np.float64, na_value=np.nan)[g],
-                    pdf["k"].to_numpy(np.float64, na_value=np.nan)[g], key, log_density,
-                    max_cells)
+    def advance(keys, x, first, last, scale, stream, rows):
+        return _metropolis_group(keys, x, first, last, scale, stream, rows, key, log_density,
+                                 max_cells)
 
-    return _prepare(cols, "key", partitions).mapInPandas(run, DRAWS_SCHEMA.format(key=key))
+    return _run_chains(chains, key, partitions, max_cells, advance)
 
 
 def slice_draws(chains: DataFrame, key: str = "chain_id", partitions: int | None = None,
-                max_cells: int = MAX_CELLS, log_density=None) -> DataFrame:
+                max_cells: int = MAX_CELLS,
+                log_density: LogDensity = success_rate_log_density) -> DataFrame:
     """Shrinkage slice-sampling draws for every chain row.
 
-    ``chains`` columns as for :func:`metropolis_draws`, with ``scale`` the
-    bracket width w and ``bracket`` either ``independent`` (ends x - w U1 and
-    x + w U2 with independent uniforms) or ``fixed`` (U2 = 1 - U1).  A step
-    draws a height h = U0 g(x), then points in the bracket, shrinking the end
-    on the point's side until g(y) >= h.  A chain that fails
+    ``chains`` columns and ``log_density`` as for :func:`metropolis_draws`, with
+    ``scale`` the bracket width w and ``bracket`` either ``independent`` (ends
+    x - w U1 and x + w U2 with independent uniforms; also where null) or ``fixed``
+    (U2 = 1 - U1).  A step draws a height h = U0 g(x), then points in the bracket,
+    shrinking the end on the point's side until g(y) >= h.  A chain that fails
     ``MAX_SLICE_TRIES`` draws in one step stops and yields one row with
     ``iter = -1``; :func:`drop_failed` removes its earlier rows and returns
     the failure report.
     """
-    if "first_iter" not in chains.columns:
-        chains = chains.withColumn("first_iter", F.lit(0).cast("bigint"))
-    cols = chains.select(F.col(key).cast("bigint").alias("key"), F.col("start").cast("double"),
-                         F.col("iterations").cast("bigint"), F.col("scale").cast("double"),
-                         F.col("stream").cast("bigint"), F.col("n").cast("double"),
-                         F.col("k").cast("double"), F.col("first_iter").cast("bigint"),
-                         (F.coalesce(F.col("bracket"), F.lit("independent")) == "fixed")
-                         .alias("fixed"))
+    def advance(keys, x, first, last, scale, stream, rows):
+        return _slice_group(keys, x, first, last, scale, rows["bracket"] == "fixed", stream, rows,
+                            key, log_density, max_cells)
 
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf["key"].to_numpy(np.int64)
-            last = pdf["iterations"].to_numpy(np.int64)
-            first = pdf["first_iter"].to_numpy(np.int64)
-            order = np.argsort(-(last - first), kind="stable")
-            for g in _groups(order, last - first, max_cells):
-                g = g[(last[g] - first[g]) > 0]
-                if len(g) == 0:
-                    continue
-                yield from _slice_group(
-                    keys[g], pdf["start"].to_numpy(np.float64)[g].copy(), first[g], last[g],
-                    pdf["scale"].to_numpy(np.float64)[g], pdf["fixed"].to_numpy(bool)[g],
-                    pdf["stream"].to_numpy(np.int64)[g].astype(np.uint64),
-                    pdf["n"].to_numpy(np.float64, na_value=np.nan)[g],
-                    pdf["k"].to_numpy(np.float64, na_value=np.nan)[g], key, log_density,
-                    max_cells)
-
-    return _prepare(cols, "key", partitions).mapInPandas(run, DRAWS_SCHEMA.format(key=key))
+    return _run_chains(chains, key, partitions, max_cells, advance)
 
 
 def first_draws(draws: DataFrame, n: int) -> DataFrame:

@@ -15,22 +15,25 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statframe.functions.density import mean_amount_log_density_np
 from statframe.functions.rng import stream_id
 from statframe.operators.sampling import drop_failed, metropolis_draws, slice_draws
 from statframe.plans.draw_jobs import STORED_DRAWS_CTE, stored_draws_frame
-from statframe.plans.trial_jobs import unit_counts_frame
+from statframe.plans.trial_jobs import latest_amounts, unit_counts_frame
 from statframe.session import scratch_path
 from statframe.sources.files import committed_folders, exists
+from statframe.sources.staging import staged
 from statframe.sources.tables import read_table
 
 SAMPLERS = ("metropolis", "slice")
 # Defaults of the per-unit posterior jobs.
 UNIT_STEPS = 200
+AMOUNT_STEPS = 400
 UNIT_SCALE = 0.1
 UNIT_SEED = 42
 # Draws per sampler partition; more chains get more partitions.
 DRAWS_PER_PARTITION = 500_000
-# Groups of chains that a run commits one after another, whatever its size.
+# Groups of chains that a run commits on their own, all at work at the same time.
 GROUPS = 8
 
 _WHITE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
@@ -71,10 +74,13 @@ def _specs(spark: SparkSession, data_dir: str) -> DataFrame:
                            unit_counts_frame(read_table(spark, data_dir, "trials")))
 
 
-def chain_specs_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry with normalised sampler, validity, reason, start and bracket."""
-    return _specs(spark, data_dir).select("chain_id", "sampler", "valid", "reason", "start",
-                                          "bracket")
+def chain_specs_validate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The registry with normalised sampler, validity, reason, start and bracket.
+
+    Invalid specs are also written to ``out_dir``/quarantine with their reason.
+    """
+    specs = _stage_specs(spark, data_dir, out_dir or scratch_path(spark, "chain_specs"))
+    return specs.select("chain_id", "sampler", "valid", "reason", "start", "bracket")
 
 
 CHAIN_SPECS_VALIDATE_SQL = """
@@ -124,12 +130,6 @@ def _partitions(spark: SparkSession, chains: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-int(total) // DRAWS_PER_PARTITION))
 
 
-def _draws_for(chains: DataFrame, parts: int) -> DataFrame:
-    m = metropolis_draws(chains.filter(F.col("sampler") == "metropolis"), "chain_id", parts)
-    s = slice_draws(chains.filter(F.col("sampler") == "slice"), "chain_id", parts)
-    return m.unionByName(s)
-
-
 def _stage_specs(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Validate the registry once, write it with the run, and read it back.
 
@@ -147,18 +147,23 @@ def _stage_specs(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     return specs
 
 
+def _write_draws(chains: DataFrame, parts: int, draws_path: str, failed_path: str) -> None:
+    """Run all chains and write their draws, and apart from them the slice chains that failed.
+
+    Draws that a slice chain gave before it failed are not among those written.
+    """
+    drawn = metropolis_draws(chains.filter(F.col("sampler") == "metropolis"), "chain_id", parts)
+    slices = chains.filter(F.col("sampler") == "slice")
+    kept, failed = drop_failed(staged(slice_draws(slices, "chain_id", parts), "slice-draws"))
+    failed.write.mode("overwrite").parquet(failed_path)
+    drawn.unionByName(kept).write.mode("errorifexists").parquet(draws_path)
+
+
 def _write_run(spark: SparkSession, data_dir: str, sampler: str, out: str) -> DataFrame:
     """Write draws, failures and quarantine of one run; return the draws."""
     chains = _runnable(_stage_specs(spark, data_dir, out), sampler)
-    parts = _partitions(spark, chains)
-    staged = f"{out}/draws"
-    _draws_for(chains, parts).write.mode("errorifexists").parquet(staged)
-    result = spark.read.parquet(staged)
-    if sampler != "slice":
-        return result
-    kept, failed = drop_failed(result)
-    failed.write.mode("overwrite").parquet(f"{out}/failed")
-    return kept
+    _write_draws(chains, _partitions(spark, chains), f"{out}/draws", f"{out}/failed")
+    return spark.read.parquet(f"{out}/draws")
 
 
 def metropolis_chain_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -208,31 +213,32 @@ def run_chains(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                if not committed_folders(spark, f"{out}/draws/group={g}/attempt=*")]
 
     def run_group(g: int) -> None:
-        attempt = f"{out}/draws/group={g}/attempt={uuid.uuid4().hex[:12]}"
-        group_chains = chains.filter(F.col("group") == g)
-        _draws_for(group_chains, per_group).write.mode("errorifexists").parquet(attempt)
+        attempt = f"group={g}/attempt={uuid.uuid4().hex[:12]}"
+        _write_draws(chains.filter(F.col("group") == g), per_group, f"{out}/draws/{attempt}",
+                     f"{out}/failed/{attempt}")
 
     with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
         for _ in pool.map(run_group, pending):
             pass
     done = [committed_folders(spark, f"{out}/draws/group={g}/attempt=*")[0] for g in range(count)]
-    return drop_failed(spark.read.parquet(*done))[0]
+    return spark.read.parquet(*done)
 
 
-def _unit_chains(spark: SparkSession, data_dir: str, sampler: str) -> DataFrame:
+def _unit_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One chain per unit, written once: sizing the partitions reads them too."""
     counts = unit_counts_frame(read_table(spark, data_dir, "trials"))
-    return counts.select(
+    return staged(counts.select(
         "unit_id", ((F.col("k") + 1) / (F.col("n") + 2)).alias("start"),
         F.lit(UNIT_STEPS).cast("bigint").alias("iterations"),
         F.lit(UNIT_SCALE).alias("scale"),
         stream_id(F.lit(UNIT_SEED), F.col("unit_id")).alias("stream"),
         F.col("n").cast("double").alias("n"), F.col("k").cast("double").alias("k"),
-        F.lit("independent").alias("bracket"))
+        F.lit("independent").alias("bracket")), "unit-chains")
 
 
 def unit_posterior_metropolis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's success rate drawn by Metropolis-Hastings, one chain per unit."""
-    chains = _unit_chains(spark, data_dir, "metropolis")
+    chains = _unit_chains(spark, data_dir)
     return metropolis_draws(chains, "unit_id", _partitions(spark, chains))
 
 
@@ -241,11 +247,32 @@ def unit_posterior_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A unit whose chain exceeds the try limit gives no rows.
     """
-    chains = _unit_chains(spark, data_dir, "slice")
-    draws = slice_draws(chains, "unit_id", _partitions(spark, chains))
+    chains = _unit_chains(spark, data_dir)
+    draws = staged(slice_draws(chains, "unit_id", _partitions(spark, chains)), "unit-draws")
     return drop_failed(draws, "unit_id")[0]
 
 
+def amount_mean_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draws of each unit's mean trial amount, on a log scale, one Metropolis chain per unit.
+
+    Amounts count if finite and above 0, and are taken as exponentially distributed,
+    so a unit's target depends on their number and total: columns of its chain
+    that the density reads.  Units without such an amount have no chain.
+    """
+    amounts = latest_amounts(read_table(spark, data_dir, "trials")).filter(
+        (F.col("amount") > 0) & (F.col("amount") < float("inf")))
+    totals = amounts.groupBy("unit_id").agg(
+        F.count(F.lit(1)).cast("double").alias("count"), F.sum("amount").alias("total"))
+    chains = staged(totals.select(
+        "unit_id", F.log(F.col("total") / F.col("count")).alias("start"),
+        F.lit(AMOUNT_STEPS).alias("iterations"), (2 / F.sqrt("count")).alias("scale"),
+        stream_id(F.lit(UNIT_SEED), F.col("unit_id")).alias("stream"), "count", "total"),
+        "amount-chains")
+    return metropolis_draws(
+        chains, "unit_id", _partitions(spark, chains),
+        log_density=lambda x, chain: mean_amount_log_density_np(x, chain["count"], chain["total"]))
+
+
 def chain_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Continue stopped Metropolis chains from their last stored draw.
 
@@ -275,7 +302,7 @@ def chain_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None)
               .when(~contiguous, "gaps")
               .when(F.col("last.iter") >= F.col("iterations") - 1, "complete")
               .otherwise("resume"))
-    tagged = joined.withColumn("status", status)
+    tagged = staged(joined.withColumn("status", status), "stored-chains")
     quarantine_path = f"{out}/quarantine-{uuid.uuid4().hex[:12]}"
     tagged.filter(F.col("status").isin("no_valid_spec", "gaps")).select(
         "chain_id", "status").write.parquet(quarantine_path)
@@ -297,7 +324,7 @@ def slice_chain_failures(spark: SparkSession, data_dir: str, out_dir: str | None
     chain's settings.  Such chains have no rows in the draws table.
     """
     out = out_dir or scratch_path(spark, "slice_chains")
-    slice_chain_job(spark, data_dir, out).count()
+    slice_chain_job(spark, data_dir, out)
     failed = spark.read.parquet(f"{out}/failed")
     specs = spark.read.parquet(f"{out}/specs")
     return failed.join(specs, "chain_id").select("chain_id", "unit_id", "start", "iterations",

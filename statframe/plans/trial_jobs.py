@@ -69,6 +69,13 @@ def latest_outcomes(trials: DataFrame) -> DataFrame:
         F.max_by("outcome", "arrived_ts").alias("outcome"))
 
 
+def latest_amounts(trials: DataFrame) -> DataFrame:
+    """Current (trial_id, unit_id, amount)."""
+    return trials.groupBy("trial_id").agg(
+        F.max_by("unit_id", "arrived_ts").alias("unit_id"),
+        F.max_by("amount", "arrived_ts").alias("amount"))
+
+
 def unit_counts_frame(trials: DataFrame) -> DataFrame:
     """Per unit: trials, n (outcome 0 or 1), k (outcome 1) and other.
 

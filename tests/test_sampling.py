@@ -1,14 +1,19 @@
 """Samplers: brute-force replays, determinism, laws and target moments."""
 
 import os
+from datetime import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from statframe.functions.rng import stream_id, uniforms
+from statframe.operators import sampling
 from statframe.operators.sampling import metropolis_draws, slice_draws
 from statframe.plans import chain_jobs, draw_jobs, trial_jobs
+from statframe.sources.tables import SCHEMAS
+from tests.conftest import write_table
 from tests.oracle import assert_same
 
 TARGET_MEAN = 1.269905
@@ -158,21 +163,21 @@ def test_chain_jobs_follow_the_registry(spark, sf001):
 
 def test_run_chains_resumes_after_a_failed_group(spark, sf001, scratch, monkeypatch):
     clean = chain_jobs.run_chains(spark, sf001, os.path.join(scratch, "clean"), groups=1)
-    real = chain_jobs._draws_for
+    real = chain_jobs._write_draws
     calls = {"n": 0}
 
-    def flaky(chains, parts):
+    def flaky(*args):
         calls["n"] += 1
         if calls["n"] == 2:
             raise RuntimeError("executor lost")
-        return real(chains, parts)
+        return real(*args)
 
     out = os.path.join(scratch, "interrupted")
-    monkeypatch.setattr(chain_jobs, "_draws_for", flaky)
+    monkeypatch.setattr(chain_jobs, "_write_draws", flaky)
     monkeypatch.setattr(chain_jobs, "ThreadPoolExecutor", _SerialPool)
     with pytest.raises(RuntimeError):
         chain_jobs.run_chains(spark, sf001, out, groups=4)
-    monkeypatch.setattr(chain_jobs, "_draws_for", real)
+    monkeypatch.setattr(chain_jobs, "_write_draws", real)
     resumed = chain_jobs.run_chains(spark, sf001, out)
     assert calls["n"] == 2
     assert resumed.exceptAll(clean).count() == 0 and clean.exceptAll(resumed).count() == 0
@@ -212,13 +217,84 @@ def test_custom_log_density(spark):
     """A standard normal target supplied by the caller."""
     rows = [(c, 0.0, 3000, 1.0, 5, None, None, "fixed") for c in range(24)]
     chains = chains_df(spark, rows)
-    normal = lambda x, n, k: -0.5 * x * x
+    normal = lambda x, chain: -0.5 * x * x
     for draws in (metropolis_draws(chains, log_density=normal),
                   slice_draws(chains, log_density=normal)):
         m = draws.filter("iter >= 500").agg(F.avg("x"), F.var_samp("x")).first()
         assert abs(m[0]) < 0.15 and abs(m[1] - 1.0) < 0.15
 
 
+def test_density_sees_every_column_of_its_chain(spark):
+    """Targets with a centre and a kind of their own, numbers and text alike."""
+    rows = [(c, float(10 * c), 1500, 1.0, 5, None, None, "fixed") for c in range(24)]
+    chains = chains_df(spark, rows).drop("n", "k").withColumns({
+        "centre": 10.0 * F.col("chain_id"), "kind": F.when(F.col("chain_id") % 2 == 0, "narrow")})
+
+    def log_density(x, chain):
+        width = np.where(chain["kind"] == "narrow", 0.5, 1.0)
+        return -0.5 * ((x - chain["centre"]) / width) ** 2
+
+    for draws in (metropolis_draws(chains, log_density=log_density),
+                  slice_draws(chains, log_density=log_density)):
+        moments = draws.join(chains, "chain_id").filter("iter >= 100").groupBy(
+            F.col("kind").isNotNull().alias("narrow")).agg(
+            F.avg(F.col("x") - F.col("centre")).alias("mean"),
+            F.avg((F.col("x") - F.col("centre")) ** 2).alias("variance")).collect()
+        for r in moments:
+            assert abs(r["mean"]) < 0.1
+            assert abs(r["variance"] / (0.25 if r["narrow"] else 1.0) - 1) < 0.15
+
+
+def test_mean_amounts_follow_their_laws(spark, scratch):
+    """1,000 made-up units with 1 to 40 amounts, missing, negative and infinite ones among them."""
+    ts = datetime(2026, 1, 1)
+    rng, rows = np.random.default_rng(3), []
+    for unit in range(1000):
+        for amount in rng.exponential(unit + 1.0, 1 + unit % 40):
+            rows.append((len(rows), unit, ts, 1, float(amount), "web", ts))
+    rows += [(10 ** 6 + k, 5000 + k, ts, 1, amount, "web", ts)
+             for k, amount in enumerate([None, -3.0, 0.0, float("inf"), float("nan")])]
+    # A later arrival replaces an amount.
+    rows.append((0, 0, ts, 1, 7.0, "web", datetime(2026, 1, 2)))
+    write_table(spark, scratch, "trials", rows, SCHEMAS["trials"])
+    draws = chain_jobs.amount_mean_draws(spark, scratch).toPandas()
+    assert draws.groupby("unit_id").size().eq(400).all() and draws["unit_id"].nunique() == 1000
+    current = {row[0]: row for row in rows}.values()
+    amounts = pd.DataFrame([(r[1], r[4]) for r in current], columns=["unit_id", "amount"])
+    per_unit = amounts.groupby("unit_id")["amount"].agg(["size", "sum"])
+    late = draws[draws["iter"] >= 50].join(per_unit, on="unit_id")
+    ratio = late["sum"] * np.exp(-late["x"]) / late["size"]
+    assert abs(ratio.mean() - 1) < 0.02
+    assert abs((late["size"] * (ratio - 1) ** 2).mean() - 1) < 0.1
+    assert draws[draws["unit_id"] == 0]["x"].between(np.log(0.01), np.log(7e4)).all()
+
+
+def test_failed_chains_are_not_in_written_tables(spark, scratch, monkeypatch):
+    """A made-up registry with one chain whose bracket is far too wide."""
+    ts = datetime(2026, 1, 1)
+    specs = [(1, None, "slice", 1.0, 50, None, 0.5, None, 7, ts),
+             (2, None, "slice", 1.0, 50, None, 1e300, None, 7, ts),
+             (3, None, "metropolis", 1.0, 50, 0.5, None, None, 7, ts),
+             (4, None, "gibbs", 1.0, 50, 0.5, None, None, 7, ts)]
+    write_table(spark, scratch, "chain_specs", specs, SCHEMAS["chain_specs"])
+    write_table(spark, scratch, "trials", [], SCHEMAS["trials"])
+    monkeypatch.setattr(sampling, "MAX_SLICE_TRIES", 20)
+
+    def written(path):
+        return sorted({r[0] for r in spark.read.parquet(path).select("chain_id").collect()})
+
+    chain_jobs.slice_chain_job(spark, scratch, f"{scratch}/slice")
+    assert (written(f"{scratch}/slice/draws"), written(f"{scratch}/slice/failed")) == ([1], [2])
+    chain_jobs.metropolis_chain_job(spark, scratch, f"{scratch}/metropolis")
+    assert written(f"{scratch}/metropolis/draws") == [3]
+    assert chain_jobs.run_chains(spark, scratch, f"{scratch}/all", groups=2).count() == 100
+    assert written(f"{scratch}/all/draws") == [1, 3]
+    assert [r.chain_id for r in chain_jobs.slice_chain_failures(spark, scratch).collect()] == [2]
+    chain_jobs.chain_specs_validate(spark, scratch, f"{scratch}/checked")
+    quarantine = spark.read.parquet(f"{scratch}/checked/quarantine").collect()
+    assert [(r.chain_id, r.reason) for r in quarantine] == [(4, "unknown_sampler")]
+
+
 def test_step_windows_do_not_change_draws(spark):
     rows = [(c, 0.5, 97 + c, 0.4, 1, None if c % 2 else 12.0, None if c % 2 else 5.0,
              "fixed" if c % 3 else None) for c in range(6)]
