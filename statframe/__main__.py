@@ -13,13 +13,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from statframe.plans import chain_jobs, draw_jobs, export_jobs, matrix_jobs, text_jobs
-from statframe.plans import trial_jobs, vector_jobs
+from statframe.plans import chain_jobs, draw_jobs, export_jobs, matrix_jobs, model_jobs, rate_jobs
+from statframe.plans import text_jobs, trial_jobs, vector_jobs
 from statframe.session import build_session
 from statframe.streaming import jobs as stream_jobs
 
 MODULES = [text_jobs, trial_jobs, draw_jobs, chain_jobs, export_jobs, vector_jobs, matrix_jobs,
-           stream_jobs]
+           model_jobs, rate_jobs, stream_jobs]
 
 
 def jobs() -> dict:

@@ -8,8 +8,10 @@ that: a byte-wise search on UTF-8, which agrees with a code-point search.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,38 @@ def count_containing(df: DataFrame, needles: Mapping[str, str], col: str = "valu
     return counts.withColumn("report", report_column(needles))
 
 
+def count_terms(lines: DataFrame, terms: list[str], col: str = "value") -> DataFrame:
+    """How many rows contain each of the given terms at all: term, lines.
+
+    Longer terms are found by one automaton in one pass over each text.  Terms of
+    one or two characters occur too often for that and are looked for one by one.
+    Terms that no row contains are left out.
+    """
+    short = [term for term in terms if len(term) <= 2]
+    longer = [term for term in terms if len(term) > 2]
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Needed in Python workers only.
+        import ahocorasick
+
+        automaton = ahocorasick.Automaton()
+        for term in longer:
+            automaton.add_word(term, term)
+        automaton.make_automaton()
+        found: Counter[str] = Counter()
+        for batch in batches:
+            texts = batch[col].tolist()
+            for term in short:
+                found[term] += sum(term in text for text in texts)
+            if longer:
+                for text in texts:
+                    found.update({term for _, term in automaton.iter(text)})
+        yield pd.DataFrame({"term": list(found), "lines": list(found.values())})
+
+    counts = lines.select(col).mapInPandas(count, "term string, lines long")
+    return counts.groupBy("term").agg(F.sum("lines").alias("lines")).filter("lines > 0")
+
+
 def strip_one_cr(col: Column) -> Column:
     """Drop one trailing carriage return, if present."""
     return F.when(col.endswith("\r"), col.substr(F.lit(1), F.length(col) - 1)).otherwise(col)

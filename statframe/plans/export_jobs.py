@@ -8,24 +8,18 @@ one block per task and one text file per block.
 
 from __future__ import annotations
 
-import re
 import uuid
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statframe.functions.formatting import format_double
+from statframe.functions.formatting import format_double_udf
 from statframe.session import scratch_path
-from statframe.sources.files import exists
+from statframe.sources.files import folder_names
+from statframe.sources.staging import staged
 from statframe.sources.tables import read_table
-from statframe.sources.text import read_text_folder
 
-# Output folders written at the same time by the export.
-WRITE_THREADS = 16
-# Largest spec table an export reads into its plan.
-MAX_SPECS = 10_000
 # Positions generated per task when a coefficient vector is expanded.
 POSITION_CHUNK = 1_000_000
 
@@ -69,36 +63,25 @@ WHERE value IS NOT NULL
 """
 
 
-def _spec_rows(spark: SparkSession, data_dir: str, condition: Column) -> list:
-    """The specs matching ``condition``: a configuration table, read with a size check."""
-    rows = (_specs(spark, data_dir).filter(condition).orderBy("spec_id")
-            .limit(MAX_SPECS + 1).collect())
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} export specs; split the spec table")
-    return rows
+def _blocks(specs: DataFrame) -> DataFrame:
+    """One row per block of every spec, with the spec's columns, each in a partition of its own.
 
-
-def _blocks(spark: SparkSession, spec) -> DataFrame:
-    """Block ids 0..n_blocks-1 of one spec, exactly one per partition."""
-    n = int(spec.n_blocks)
-    return spark.range(0, n, 1, n).select(F.lit(spec.spec_id).cast("bigint").alias("spec_id"),
-                                          F.col("id").alias("block_id"))
-
-
-def _union(frames: list[DataFrame], schema: str, spark: SparkSession) -> DataFrame:
-    if not frames:
-        return spark.createDataFrame([], schema)
-    return reduce(DataFrame.unionByName, frames)
+    Blocks are numbered over all specs, and the number is the partition.  Only the
+    specs themselves, one small row each, pass through one task to be numbered.
+    """
+    first = F.sum("n_blocks").over(Window.orderBy("spec_id")) - F.col("n_blocks")
+    numbered = staged(specs.withColumn("first", first), "export-specs")
+    total = numbered.agg(F.sum("n_blocks")).first()[0] or 0
+    blocks = numbered.select("*", F.explode(F.sequence(
+        F.lit(0).cast("bigint"), F.col("n_blocks").cast("bigint") - 1)).alias("block_id"))
+    number = (F.col("first") + F.col("block_id")).cast("int")
+    return blocks.repartitionById(max(1, int(total)), number).drop("first")
 
 
 def block_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Block ids 0..n_blocks-1 of every spec with n_blocks >= 1, one block per task.
-
-    Each spec's blocks are a range with as many partitions as blocks, so
-    every block is its own partition and is processed by its own task.
-    """
-    specs = _spec_rows(spark, data_dir, F.col("n_blocks") >= 1)
-    return _union([_blocks(spark, s) for s in specs], "spec_id bigint, block_id bigint", spark)
+    """Block ids 0..n_blocks-1 of every spec with n_blocks >= 1, one block per task."""
+    specs = _specs(spark, data_dir).filter("n_blocks >= 1").select("spec_id", "n_blocks")
+    return _blocks(specs).select("spec_id", "block_id")
 
 
 BLOCK_INDEX_SQL = """
@@ -107,98 +90,65 @@ WHERE n_blocks >= 1
 """
 
 
-def _spec_lines(spark: SparkSession, spec) -> DataFrame:
-    """The export lines of one valid spec, one block per partition.
-
-    The vector holds only ``value`` and 0.0, so the spec's value is printed
-    once and each block's line repeats it: no per-entry work.
-    """
-    p = int(spec.n_col_blocks) * int(spec.block_width)
-    nz = min(max(int(spec.n_nonzero), 0), max(p, 0))
-    body = F.array_join(F.concat(F.array_repeat(F.lit(format_double(spec.value)), nz),
-                                 F.array_repeat(F.lit("0.0"), max(p, 0) - nz)), " ")
-    blocks = _blocks(spark, spec)
-    return blocks.select("spec_id", "block_id",
-                         F.concat(F.col("block_id").cast("string"), F.lit(","), body).alias("line"))
-
-
-def _target_of(path: str, root: str | None) -> str:
-    if root is None:
-        return path
-    rest = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*", "", path)
-    return root.rstrip("/") + ("" if rest.startswith("/") else "/") + rest
-
-
-def _export(spark: SparkSession, data_dir: str, root: str, in_place: bool):
-    """Write the export; return the written lines and the (spec, folder) pairs."""
-    valid = _spec_rows(spark, data_dir, F.col("value").isNotNull() & (F.col("n_blocks") >= 1))
-    first: dict[str, object] = {}
-    refused = []
-    for spec in valid:
-        if spec.output_path in first:
-            refused.append((spec.spec_id, spec.output_path, "shared_path"))
-        else:
-            first[spec.output_path] = spec
-    writers = []
-    for path, spec in first.items():
-        target = _target_of(path, None if in_place else root)
-        if exists(spark, target):
-            refused.append((spec.spec_id, path, "path_exists"))
-        else:
-            writers.append((spec, target))
-
-    def write_one(item) -> None:
-        spec, target = item
-        _spec_lines(spark, spec).select(F.col("line").alias("value")).write.mode(
-            "errorifexists").text(target)
-
-    with ThreadPoolExecutor(max_workers=max(1, min(WRITE_THREADS, len(writers)))) as pool:
-        for _ in pool.map(write_one, writers):
-            pass
-    run = f"{root}/_runs/{uuid.uuid4().hex[:12]}"
-    spark.createDataFrame(refused, "spec_id bigint, output_path string, reason string") \
-        .write.mode("errorifexists").parquet(f"{run}/refused")
-    spark.createDataFrame([(s.spec_id, t) for s, t in writers], "spec_id bigint, folder string") \
-        .write.mode("errorifexists").parquet(f"{run}/written")
-    return _written_lines(spark, [s for s, _ in writers]), [(s.spec_id, t) for s, t in writers]
+def _existing_folders(spark: SparkSession, root: str) -> DataFrame:
+    """The output paths that have a folder under ``root`` already."""
+    names = [(unquote(name.partition("=")[2]),) for name in folder_names(spark, root, "output_path=*")]
+    return spark.createDataFrame(names, "output_path string")
 
 
-def _written_lines(spark: SparkSession, specs: list) -> DataFrame:
-    """The lines of the written specs from one small frame of their settings.
-
-    The frame has one row per spec (at most ``MAX_SPECS``); blocks come from
-    exploding a sequence, so the result is one short stage, not one job per spec.
-    """
-    rows = []
-    for spec in specs:
-        p = max(int(spec.n_col_blocks) * int(spec.block_width), 0)
-        nz = min(max(int(spec.n_nonzero), 0), p)
-        rows.append((spec.spec_id, int(spec.n_blocks), p, nz, format_double(spec.value)))
-    frame = spark.createDataFrame(rows, "spec_id bigint, n_blocks int, p int, nz int, txt string")
-    body = F.array_join(F.concat(F.array_repeat("txt", F.col("nz")),
-                                 F.array_repeat(F.lit("0.0"), F.col("p") - F.col("nz"))), " ")
-    blocks = frame.select("spec_id", F.explode(F.sequence(F.lit(0).cast("bigint"),
-                                                          (F.col("n_blocks") - 1).cast("bigint")))
-                          .alias("block_id"), body.alias("body"))
-    return blocks.select("spec_id", "block_id",
-                         F.concat(F.col("block_id").cast("string"), F.lit(","), F.col("body"))
-                         .alias("line"))
-
-
-def coefficient_export(spark: SparkSession, data_dir: str, out_root: str | None = None,
-                       in_place: bool = False) -> DataFrame:
-    """Write every valid spec's blocks under its output_path; return the written lines.
-
-    Valid specs have a non-null value and n_blocks >= 1.  When valid specs
-    share an output_path only the smallest spec_id writes; the others, like
-    specs whose folder already exists, are refused and reported in the run's
-    ``refused`` table.  Each block is one task and one text file.  With
-    ``in_place`` the folders are the specs' output paths; otherwise each
-    path's path part is placed under ``out_root`` (by default a fresh folder
-    under the checkpoint root).  The folder jobs run concurrently.
+def _export(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, str]:
+    """Write all folders in one job; return the specs written and the folder of the run's reports."""
+    run = f"{root}/_runs/{uuid.uuid4().hex[:12]}"
+    reason = (F.when(F.col("value").isNull(), "no_value").when(F.col("n_blocks") < 1, "no_blocks"))
+    specs = _specs(spark, data_dir).withColumn("reason", reason)
+    specs.filter("reason IS NOT NULL").select("spec_id", "reason").write.parquet(f"{run}/quarantine")
+    valid = specs.filter("reason IS NULL")
+    owners = valid.groupBy("output_path").agg(F.min("spec_id").alias("owner"))
+    taken = _existing_folders(spark, root).withColumn("taken", F.lit(True))
+    refusal = (F.when(F.col("spec_id") != F.col("owner"), "shared_path")
+               .when(F.col("taken"), "path_exists"))
+    judged = staged(valid.join(owners, "output_path").join(taken, "output_path", "left")
+                    .withColumn("reason", refusal), "export-judged")
+    judged.filter("reason IS NOT NULL").select("spec_id", "output_path", "reason").write.parquet(
+        f"{run}/refused")
+    written = judged.filter("reason IS NULL").select("spec_id", "output_path", "n_blocks", "value",
+                                                     "n_nonzero", _length().alias("p"))
+    # The vector holds only the value and 0.0, so the value is printed once for all places.
+    printed = _blocks(written.withColumn("value", format_double_udf("value")))
+    n_nonzero = F.greatest(F.least("n_nonzero", "p"), F.lit(0)).cast("int")
+    body = F.array_join(F.concat(F.array_repeat("value", n_nonzero), F.array_repeat(
+        F.lit("0.0"), F.greatest("p", F.lit(0)).cast("int") - n_nonzero)), " ")
+    line = F.concat(F.col("block_id").cast("string"), F.lit(","), body)
+    printed.select(line.alias("value"), "output_path").write.mode("append").partitionBy(
+        "output_path").text(root)
+    return written.select("spec_id", "output_path", "p"), run
+
+
+def _read_lines(spark: SparkSession, root: str, written: DataFrame) -> DataFrame:
+    """The lines found in the folders of the written specs: spec_id, p and value."""
+    if written.isEmpty():
+        return spark.createDataFrame([], "spec_id bigint, p bigint, value string")
+    lines = spark.read.schema("value string, output_path string").text(root)
+    return lines.join(written, "output_path").select("spec_id", "p", "value")
+
+
+def coefficient_export(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write every valid spec's blocks as text; return the written lines.
+
+    Valid specs have a non-null value and n_blocks >= 1.  Each output_path is a
+    folder of its own under ``out_root`` (by default a fresh folder under the
+    checkpoint root), written as a partition named ``output_path=...``.  All
+    folders are written by one job, in which each block is one task and one file.
+
+    When valid specs share an output_path only the smallest spec_id writes; the
+    others, like specs whose folder exists, are refused.  The run's reports lie
+    in ``out_root``/_runs: ``refused`` and, for invalid specs, ``quarantine``.
     """
     root = out_root or scratch_path(spark, "coefficient_export")
-    return _export(spark, data_dir, root, in_place)[0]
+    written, _ = _export(spark, data_dir, root)
+    block_id = F.substring_index("value", ",", 1).cast("bigint")
+    return _read_lines(spark, root, written).select("spec_id", block_id.alias("block_id"),
+                                                    F.col("value").alias("line"))
 
 
 def read_coefficient_lines(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -207,29 +157,20 @@ def read_coefficient_lines(spark: SparkSession, data_dir: str, out_root: str | N
     Each folder is read as text with one string column; every line
     '<block_id>,<v0> <v1> ...' becomes one row per value.  Lines that do not
     parse, or whose length differs from the spec's, are written to the run's
-    quarantine.  Output: spec_id, block_id, i, v.
+    ``malformed`` report.  Output: spec_id, block_id, i, v.
     """
     root = out_root or scratch_path(spark, "coefficient_export")
-    folders = _export(spark, data_dir, root, False)[1]
-    if not folders:
-        return spark.createDataFrame([], "spec_id bigint, block_id bigint, i bigint, v double")
-    text = read_text_folder(spark, [f for _, f in folders], with_source=True)
-    norm = lambda c: F.regexp_replace(c, "^file:(//)?", "")
-    by_folder = spark.createDataFrame(folders, "spec_id bigint, folder string").select(
-        "spec_id", norm(F.col("folder")).alias("folder_key"))
-    text = text.withColumn("folder_key", norm(F.regexp_extract("source_file", r"^(.*)/[^/]+$", 1)))
-    tagged = text.join(by_folder, "folder_key")
+    written, run = _export(spark, data_dir, root)
     comma = F.instr("value", ",")
     nums = F.transform(F.split(F.expr("substring(value, instr(value, ',') + 1)"), " ", -1),
                        lambda t: t.try_cast("double"))
-    lines = tagged.select("spec_id", "value",
-                          F.when(comma > 0, F.substring_index("value", ",", 1)).try_cast("bigint")
-                          .alias("block_id"), F.when(comma > 0, nums).alias("nums"))
-    lines = lines.join(_specs(spark, data_dir).select(
-        "spec_id", (F.col("n_col_blocks").cast("bigint") * F.col("block_width")).alias("p")), "spec_id")
+    lines = _read_lines(spark, root, written).select(
+        "spec_id", "p", "value",
+        F.when(comma > 0, F.substring_index("value", ",", 1)).try_cast("bigint").alias("block_id"),
+        F.when(comma > 0, nums).alias("nums"))
     ok = (F.col("block_id").isNotNull() & F.col("nums").isNotNull()
           & F.forall("nums", lambda x: x.isNotNull()) & (F.size("nums") == F.col("p")))
-    lines.filter(~F.coalesce(ok, F.lit(False))).select("spec_id", "value").write.mode(
-        "errorifexists").parquet(f"{root}/_runs/{uuid.uuid4().hex[:12]}/quarantine")
+    lines.filter(~F.coalesce(ok, F.lit(False))).select("spec_id", "value").write.parquet(
+        f"{run}/malformed")
     out = lines.filter(ok).select("spec_id", "block_id", F.posexplode("nums").alias("i", "v"))
     return out.select("spec_id", "block_id", F.col("i").cast("bigint").alias("i"), "v")

@@ -26,3 +26,9 @@ def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     fs, hpath = _fs_and_path(spark, pattern.rstrip("/") + "/_SUCCESS")
     statuses = fs.globStatus(hpath) or []
     return sorted(str(s.getPath().getParent().toString()) for s in statuses)
+
+
+def folder_names(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Names of the folders right under ``root`` that match ``pattern``."""
+    fs, hpath = _fs_and_path(spark, f"{root}/{pattern}")
+    return sorted(str(s.getPath().getName()) for s in fs.globStatus(hpath) or [] if s.isDirectory())

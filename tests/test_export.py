@@ -24,7 +24,7 @@ def _specs_dir(spark, folder):
         (3, 1, 3, 1, None, 2, 1, 1.0, "hdfs://nn.invalid/sim/three", T0),
         (4, 1, 3, 1, 1.0, 0, 1, 1.0, "hdfs://nn.invalid/sim/four", T0),
         # More non-zero entries than positions, and values printed the JVM way.
-        (5, 1, 3, 9, -0.5, 2, 1, 1.0, "hdfs://nn.invalid/sim/five", T0),
+        (5, 1, 3, 9, -0.5, 2, 1, 1.0, "hdfs://nn.invalid/sim/f %ive=5", T0),
         (6, 2, 2, 1, 1e-8, 1, 1, 1.0, "hdfs://nn.invalid/sim/six", T0),
     ]
     write_table(spark, folder, "coef_specs", rows, SCHEMAS["coef_specs"])
@@ -59,13 +59,29 @@ def test_export_writes_each_block_byte_for_byte(spark, scratch):
         assert lines[(1, b)] == f"{b},{body}"
     assert lines[(5, 1)] == "1,-0.5 -0.5 -0.5"
     assert lines[(6, 0)] == "0,1.0E-8 0.0 0.0 0.0"
-    files = sorted(glob.glob(os.path.join(root, "sim", "one", "part-*")))
+    files = sorted(glob.glob(os.path.join(root, "output_path=*one", "part-*")))
     assert len(files) == 4
     assert [os.path.getsize(f) for f in files] == [20002] * 4
     contents = sorted(open(f, encoding="utf-8").read() for f in files)
     assert contents == sorted(f"{b},{body}\n" for b in range(4))
     again = export_jobs.coefficient_export(spark, data, root)
     assert again.count() == 0
+    reports = {name: {(r.spec_id, r.reason) for r in spark.read.parquet(
+        f"{root}/_runs/*/{name}").collect()} for name in ("refused", "quarantine")}
+    assert reports["quarantine"] == {(3, "no_value"), (4, "no_blocks")}
+    assert reports["refused"] == {(2, "shared_path")} | {(k, "path_exists") for k in (1, 5, 6)}
+
+
+def test_any_number_of_specs_in_one_job(spark, scratch):
+    """600 small specs, written as one folder each by one job with a task for each block."""
+    rows = [(k, 1, 2, 1, float(k), 1 + k % 2, 1, 1.0, f"hdfs://nn.invalid/many/{k}", T0)
+            for k in range(600)]
+    write_table(spark, scratch, "coef_specs", rows, SCHEMAS["coef_specs"])
+    blocks = export_jobs.block_index(spark, scratch)
+    assert blocks.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] == 1
+    lines = export_jobs.coefficient_export(spark, scratch, os.path.join(scratch, "many")).collect()
+    assert sorted((r.spec_id, r.line) for r in lines) == [
+        (k, f"{b},{float(k)} 0.0") for k in range(600) for b in range(1 + k % 2)]
 
 
 def test_read_back_equals_coefficient_table(spark, scratch):

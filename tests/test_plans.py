@@ -31,6 +31,17 @@ def test_line_counts_scan_once_without_python(spark, sf001):
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
 
 
+def test_line_counts_shuffle_no_text(spark, sf001):
+    """Without any broadcast, what moves between tasks is a line's key and its numbers."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_of(text_jobs.line_count_report(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "value" not in text and "Join" not in text
+
+
 def test_terms_scan_lines_once(spark, sf001):
     text = formatted(text_jobs.count_containing_terms(spark, sf001))
     assert text.count("text_lines.parquet") == 1
