@@ -132,3 +132,33 @@ def test_cut_off_copies_hide_no_passage(spark):
     rows += [(k, f"{prose(k, 40)} {' '.join(passage)} {prose(90 + k, 40)}") for k in (3, 4, 5, 6)]
     found = find_shared_passages(table(spark, rows)).collect()
     assert {(row.doc_id, row.other_id) for row in found} == {(4, 3), (5, 3), (6, 3)}
+
+
+def test_earlier_cut_off_copies_hide_no_changed_ones(spark):
+    """40 texts share a passage with small changes; two earlier ones hold parts of it."""
+    passage = prose(77, 60).split()
+    rows = [(1, f"{' '.join(passage[:40])} {prose(1, 60)}"),
+            (2, f"{prose(2, 60)} {' '.join(passage[22:])}")]
+    for k in range(3, 43):
+        changed = [f"new{k}" if at in (k, k + 9) else word for at, word in enumerate(passage)]
+        rows.append((k, f"{prose(k, 40)} {' '.join(changed)} {prose(900 + k, 40)}"))
+    found = find_shared_passages(table(spark, rows)).collect()
+    root = {k: k for k in range(1, 43)}
+    for row in found:
+        low, high = sorted((root[row.doc_id], root[row.other_id]))
+        root = {k: low if r == high else r for k, r in root.items()}
+    assert len({root[k] for k in range(3, 43)}) == 1
+    assert root[1] == 1 and root[2] == 2
+
+
+def test_passage_is_found_where_one_text_quotes_it_first():
+    passage = plain_words(prose(1, 70))
+    for at in range(0, 50, 7):
+        quoting = passage[at:at + 20] + plain_words(prose(2, 15)) + passage
+        plain = plain_words(prose(3, 9)) + passage
+        for a, b in ((quoting, plain), (plain, quoting)):
+            assert any(end - start >= 70 for start, end, *_ in shared_passages(a, b))
+
+
+def test_nothing_shared_in_an_empty_table(spark):
+    assert find_shared_passages(table(spark, [(1, "x")]).limit(0)).count() == 0
