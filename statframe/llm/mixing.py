@@ -30,8 +30,12 @@ LANGUAGE_TARGETS = {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}
 # Labelled documents and different words that the classifier is learned from at most.
 MAX_LABELLED = 4_000
 MAX_VOCABULARY = 20_000
+# Part of a line's words that must be known for the line to belong to any domain.
+MIN_KNOWN = 0.3
 MAX_STEPS = 40
 TOLERANCE = 1e-4
+# Copies of a document that one row stands for while they are dealt to the tasks.
+DEALT_COPIES = 16
 
 
 @dataclass
@@ -45,20 +49,24 @@ class DomainClassifier:
     def shares(self, text: str | None) -> tuple[int, list[float]]:
         """Number of words of a text and the part of them that each domain has.
 
-        A line counts by its probability of each domain.  A text without words
-        belongs to all domains alike.
+        A line counts by its probability of each domain.  One with fewer known
+        words than ``MIN_KNOWN`` belongs to none, nor does a text without words,
+        so their shares add up to less than 1.
         """
         lines = [words for line in (text or "").lower().split("\n") if (words := line.split())]
         if not lines:
-            return 0, [1 / len(self.domains)] * len(self.domains)
+            return 0, [0.0] * len(self.domains)
         sizes = np.fromiter(map(len, lines), np.int64, len(lines))
         other = len(self.places)
         known = np.fromiter((self.places.get(w, other) for words in lines for w in words),
                             np.int64, int(sizes.sum()))
-        score = np.add.reduceat(self.table[known], np.cumsum(sizes) - sizes)
+        starts = np.cumsum(sizes) - sizes
+        score = np.add.reduceat(self.table[known], starts)
         likely = np.exp(score - score.max(axis=1, keepdims=True))
         likely /= likely.sum(axis=1, keepdims=True)
-        return int(sizes.sum()), (sizes @ likely / sizes.sum()).tolist()
+        counted = np.where(np.add.reduceat(known != other, starts, dtype=np.int64)
+                           >= np.maximum(MIN_KNOWN * sizes, 1), sizes, 0)
+        return int(sizes.sum()), (counted @ likely / sizes.sum()).tolist()
 
 
 def learn_domains(labelled: Iterable[tuple[str | None, str]],
@@ -160,12 +168,23 @@ def document_rates(spark, data_dir: str) -> DataFrame:
 def mix_documents(documents: DataFrame) -> DataFrame:
     """Repeat documents until the languages meet their target shares; none is dropped.
 
-    The fraction of a rate is settled by the hash of the row.  Returns exactly
-    the documents' columns.
+    The fraction of a rate is settled by the hash of the row.  Texts without
+    words or in another language stay as they are.  Returns exactly the
+    documents' columns; an empty table gives an empty result.
     """
     domains = list(LANGUAGE_TARGETS)
     measured = staged(with_shares(documents, language_classifier(documents, domains)), "mixing")
     rate = fit_rates(measured, list(LANGUAGE_TARGETS.values()), math.inf, min_rate=1.0)
     chance = F.pmod(F.xxhash64("document"), F.lit(1_000_000)) / 1_000_000
-    return measured.select("document", F.explode(F.sequence(
-        F.lit(1), F.floor(rate + chance).cast("int")))).select("document.*")
+    rated = measured.select("document", F.floor(rate + chance).cast("int").alias("copies"))
+
+    def copied(rows: DataFrame) -> DataFrame:
+        return rows.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+
+    # Documents of many copies are dealt out in parts, so that no task makes them all.
+    starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(DEALT_COPIES))
+    parts = rated.filter(F.col("copies") > DEALT_COPIES).select(
+        "document", "copies", F.explode(starts).alias("start")).select(
+        "document", F.least(F.lit(DEALT_COPIES), F.col("copies") - F.col("start")).alias("copies"))
+    return copied(rated.filter(F.col("copies") <= DEALT_COPIES)).union(
+        copied(parts.hint("rebalance")))

@@ -14,7 +14,9 @@ def test_mixed_text_belongs_to_both_domains():
     classifier = learn_domains([(w, d) for d, w in WORDS.items() for _ in range(3)], list(WORDS))
     n_words, shares = classifier.shares(f"{WORDS['en']}\n{WORDS['de']}")
     assert n_words == 12 and abs(shares[0] - 0.5) < 0.01 and abs(shares[1] - 0.5) < 0.01
-    assert classifier.shares(None) == (0, [0.25] * 4)
+    # Texts that say nothing about their language belong to none.
+    assert classifier.shares(None) == (0, [0.0] * 4)
+    assert classifier.shares("это совсем другой язык") == (4, [0.0] * 4)
 
 
 def test_rates_meet_the_targets(spark):
@@ -29,6 +31,36 @@ def test_rates_meet_the_targets(spark):
     assert rated.agg(F.min("rate")).first()[0] >= 0
 
 
+def test_rates_equal_a_plain_least_squares_solution(spark):
+    rng = np.random.default_rng(3)
+    shares, n_words = rng.dirichlet([1, 1, 1], 60), rng.integers(20, 200, 60)
+    shares[:3] = 0
+    rows = [(k, int(n), s.tolist()) for k, (n, s) in enumerate(zip(n_words, shares))]
+    measured = staged(spark.createDataFrame(rows, "id long, n_words long, shares array<double>"),
+                      "test-shares")
+    targets = np.array([0.4, 0.35, 0.25])
+    found = {r.id: r.rate for r in measured.select("id", fit_rates(
+        measured, targets.tolist()).alias("rate")).collect()}
+    # Of all rates that meet the targets, those that change the fewest words.
+    have = n_words @ shares
+    root = np.sqrt(n_words)
+    change = np.linalg.lstsq((shares * root[:, None]).T, have.sum() * targets - have)[0]
+    assert np.allclose([found[k] for k in range(60)], 1 + change / root, atol=5e-3)
+    assert found[0] == found[1] == found[2] == 1
+
+
+def test_texts_of_no_domain_are_not_repeated(spark):
+    rows = [(k, f"{WORDS['en']} {WORDS['en']}", "en", "s") for k in range(400)]
+    rows += [(1000 + k, f"{WORDS[lang]} {WORDS[lang]}", lang, "s") for k, lang in enumerate(["de", "fr", "es"] * 2)]
+    rows += [(2000, None, None, "s"), (2001, "", None, "s"), (2002, "это другой язык", None, "s")]
+    counts = {r.doc_id: r["count"] for r in mix_documents(table(spark, rows)).groupBy(
+        "doc_id").count().collect()}
+    assert len(counts) == len(rows)
+    assert counts[2000] == counts[2001] == counts[2002] == 1
+    # Of 9,600 words 1,920 are to be German and 1,440 French, in two documents of 12 words each.
+    assert abs(counts[1000] - 80) <= 1 and abs(counts[1001] - 60) <= 1
+
+
 def test_mixing_drops_no_document(spark):
     rows = [(10 * k + j, f"{WORDS[lang]} {WORDS[lang]}", lang, "s")
             for j, (lang, n) in enumerate({"en": 60, "de": 8, "fr": 8, "es": 8}.items())
