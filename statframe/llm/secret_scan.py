@@ -41,14 +41,18 @@ CANDIDATE_TEXT = "|".join([r"[0-9][A-Za-z0-9+/_-]{7}|[A-Za-z0-9+/_-]{7}[0-9]", Q
 MASK = "[SECRET]"
 MIN_PROBABILITY = 0.5
 
-# Different findings of each label that the forest is fitted on at most (those of least hash).
-MAX_LABELLED = 20_000
-N_TREES = 20
+# The forest is fitted on this part of the different findings of each label (those of least
+# hash), but on so many at least, if there are, and at most.
+FITTED_SHARE = 0.25
+MIN_LABELLED, MAX_LABELLED = 20, 20_000
+N_TREES = 40
 DEPTH = 5
 
 # Words that name a credential, and words next to long strings that are none.
 CREDENTIAL_WORDS = "token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|credential|bearer"
 HARMLESS_WORDS = "sha\\d*|md5|commit|digest|checksum|hash|uuid|guid|isbn|order|invoice|phone|card|build"
+# Values that stand for one still to be filled in.
+PLACEHOLDER = r"(?i)^(?:<.*>|\$?\{.*\}|x+|\*+|your[_-].*|change[_-]?me.*|example.*|placeholder.*)$"
 # Common parts of names, which random strings rarely hold.
 DICTIONARY = ("the|and|for|with|this|that|from|have|name|user|data|file|path|test|example|sample|value|"
               "table|index|image|page|version|config|default|string|number|key|type|list|item|date|time")
@@ -76,13 +80,17 @@ def find_candidates(documents: DataFrame, id_col: str = "doc_id", text_col: str
                          F.get("parts", F.col("place"))), F.lit(60)).alias("before"),
         F.left(F.get("parts", F.col("place") + 1), F.lit(40)).alias("after"),
         F.coalesce("path", F.lit("")).alias("path")).filter(
-        F.col("candidate").rlike("[0-9]") | is_plain_secret())
+        F.col("candidate").rlike("[0-9]") | is_known_key() | is_named())
 
 
-def is_plain_secret() -> Column:
-    """Whether a finding is a secret by its own form or by the name it is assigned to."""
-    return (F.col("candidate").rlike(f"{KNOWN_KEY}|^-----BEGIN ")
-            | F.col("before").rlike(f"(?:{QUOTED_VALUE}|{PLAIN_VALUE})$"))
+def is_known_key() -> Column:
+    """Whether a finding is a secret by its own form, wherever it stands."""
+    return F.col("candidate").rlike(f"{KNOWN_KEY}|^-----BEGIN ")
+
+
+def is_named() -> Column:
+    """Whether a finding is assigned to the name of a credential."""
+    return F.col("before").rlike(f"(?:{QUOTED_VALUE}|{PLAIN_VALUE})$")
 
 
 def _matches(text: str, pattern: str) -> Column:
@@ -95,6 +103,7 @@ def finding_features() -> Column:
     kept = F.length(F.regexp_replace(F.lower("candidate"), DICTIONARY, ""))
     kinds = (r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])", r"(?<=[a-z])(?=[A-Z])", r"[+/_-]")
     return F.array(
+        is_named().cast("double"),
         length.cast("double"),
         *[F.regexp_count("candidate", F.lit(kind)) / length for kind in kinds],
         F.regexp_count("candidate", F.lit("[0-9]")) / length,
@@ -110,19 +119,22 @@ def finding_features() -> Column:
 
 
 def label_by_context(candidates: DataFrame) -> DataFrame:
-    """Labelled findings from contexts that leave no doubt.
+    """Labelled findings from contexts that leave little doubt, for want of checked ones.
 
-    A key of a known format and a value assigned to the name of a credential are
-    secrets wherever they stand.  Of the rest, a string of digits alone, one in a web address, and one that neither follows a
-    credential's name nor is assigned to anything are not.  Others stay
-    unlabelled; the forest decides on them by what they share with these.
+    A value assigned to the name of a credential is a secret, unless it is a
+    placeholder.  Of the rest, a string of digits alone, one in a web address,
+    and one that neither follows a credential's name nor is assigned to anything
+    are not.  Others stay unlabelled.  These labels only teach the forest; the
+    verdict on every finding is the forest's own.
     """
-    named = F.col("before").rlike(rf"(?i)({CREDENTIAL_WORDS})\w*[\"']?\s*[=:]\s*[\"']$")
+    named = is_named() | F.col("before").rlike(
+        rf"(?i)({CREDENTIAL_WORDS})\w*[\"']?\s*[=:]\s*[\"']$")
     harmless = (F.col("candidate").rlike(r"^[0-9]+$") | F.col("before").rlike(r"(?i)https?://\S*$")
                 | ~(F.col("before").rlike(r"[=:]\s*[\"']?$")
                     | F.col("before").rlike(rf"(?i)({CREDENTIAL_WORDS})\W*\w*\W*$")))
-    return candidates.withColumn(
-        "label", F.when(is_plain_secret(), 1.0).when(harmless, 0.0).when(named, 1.0)).filter("label IS NOT NULL")
+    label = (F.when(F.col("candidate").rlike(PLACEHOLDER), 0.0).when(is_named(), 1.0)
+             .when(harmless, 0.0).when(named, 1.0))
+    return candidates.filter(~is_known_key()).withColumn("label", label).filter("label IS NOT NULL")
 
 
 def score_findings(candidates: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -134,19 +146,22 @@ def score_findings(candidates: DataFrame, labelled: DataFrame) -> DataFrame:
     """
     # Copies count once, and each label has its own sample, so that neither many copies nor many
     # harmless strings leave rare secrets out.
-    different = labelled.select(
+    different = staged(labelled.select(
         F.col("label").cast("double").alias("label"), finding_features().alias("features"),
         F.xxhash64("candidate", "before", "after").alias("order")).groupBy("label", "order").agg(
-        F.min("features").alias("features"))
-    samples = [different.filter(F.col("label") == label).orderBy("order").limit(MAX_LABELLED)
-               for label in (0.0, 1.0)]
+        F.min("features").alias("features")), "different-findings")
+    there = {row["label"]: row["count"] for row in different.groupBy("label").count().collect()}
+    samples = [different.filter(F.col("label") == label).orderBy("order").limit(
+        min(MAX_LABELLED, max(MIN_LABELLED, int(FITTED_SHARE * there.get(label, 0)))))
+        for label in (0.0, 1.0)]
     sample = staged(samples[0].union(samples[1]), "labelled-findings")
     sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return candidates.withColumn("probability", F.lit(next(iter(sizes), 1.0)))
     weight = F.when(F.col("label") == 1, 1 / sizes[1.0]).otherwise(1 / sizes[0.0])
     forest = RandomForestClassifier(
-        numTrees=N_TREES, maxDepth=DEPTH, seed=7, weightCol="weight").fit(sample.select(
+        numTrees=N_TREES, maxDepth=DEPTH, seed=7, weightCol="weight",
+        featureSubsetStrategy="0.7").fit(sample.select(
             "label", array_to_vector("features").alias("features"),
             (weight * sum(sizes.values()) / 2).alias("weight")))
     scored = forest.transform(candidates.select(
@@ -158,17 +173,16 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None, id_col
                  text_col: str = "text", path_col: str = "source") -> DataFrame:
     """All candidates with their probability and ``is_secret``.
 
-    Without labelled findings of the caller's own, those that
-    ``label_by_context`` finds in the documents are used, and plain secrets need
-    no forest.
+    The forest decides on every candidate but keys of a known form, which are
+    certain.  Without labelled findings of the caller's own it learns from those
+    that ``label_by_context`` finds in the documents.  Repeated rows give
+    repeated findings; an empty table gives an empty result.
     """
     candidates = staged(find_candidates(documents, id_col, text_col, path_col), "secrets")
-    if labelled is None:
-        scored = score_findings(candidates, label_by_context(candidates)).withColumn(
-            "probability", F.when(is_plain_secret(), 1.0).otherwise(F.col("probability")))
-    else:
-        scored = score_findings(candidates, labelled)
-    return scored.withColumn(
+    scored = score_findings(candidates,
+                            label_by_context(candidates) if labelled is None else labelled)
+    probability = F.when(is_known_key(), 1.0).otherwise(F.col("probability"))
+    return scored.withColumn("probability", probability).withColumn(
         "is_secret", F.col("probability") >= MIN_PROBABILITY)
 
 
