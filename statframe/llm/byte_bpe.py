@@ -52,6 +52,7 @@ class ByteTransducer:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
+        self._longest = max(map(len, ranks))
         self._starts = {token[:n] for token in ranks for n in range(1, len(token))}
         self._edges: dict[tuple[int, int], list[tuple[bytes, float]]] = {}
         self._neighbours: dict[int, bool] = {}
@@ -66,11 +67,20 @@ class ByteTransducer:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
+        return list(chain.from_iterable(self.stream(piece)))
+
+    def stream(self, piece: Iterable[int]) -> Iterator[list[int]]:
+        """The token ids of one piece, part by part, while its bytes are read.
+
+        Tokens come out once no open one reaches over their end.  Where one is open
+        all the time, those that every open path shares come out each time that
+        as many bytes as the longest token has were read.
+        """
         if len(self._neighbours) > MAX_CACHED:
             self._neighbours.clear()
         moves, neighbours = self._moves, self._neighbours
-        out: list[int] = []
         state, ends, lengths = 0, [-1], [0]  # the token that ends at each place read
+        due = 2 * self._longest
         for byte in piece:
             move = moves.get(state << 8 | byte)
             if move is None:
@@ -89,14 +99,28 @@ class ByteTransducer:
                 lengths.append(length)
                 break
             if not is_open:
-                out += self._emit(ends, lengths)
+                yield self._emit(ends, lengths, len(ends) - 1)
                 ends, lengths = [ends[-1]], [0]
-        return out + self._emit(ends, lengths)
+            elif len(ends) > due:
+                place = self._shared_place(lengths)
+                yield self._emit(ends, lengths, place)
+                ends, lengths = ends[place:], [0, *lengths[place + 1:]]
+                due = len(ends) + self._longest
+        yield self._emit(ends, lengths, len(ends) - 1)
+
+    def _shared_place(self, lengths: list[int]) -> int:
+        """The last place that the paths to all places where a token may be open go through."""
+        places = set(range(len(lengths) - self._longest, len(lengths)))
+        while len(places) > 1:
+            last = max(places)
+            places.remove(last)
+            places.add(last - lengths[last])
+        return places.pop()
 
     @staticmethod
-    def _emit(ends: list[int], lengths: list[int]) -> list[int]:
-        """The tokens that lead to the last place, from the first place on."""
-        path, place = [], len(ends) - 1
+    def _emit(ends: list[int], lengths: list[int], place: int) -> list[int]:
+        """The tokens that lead to a place, from the first place on."""
+        path = []
         while place:
             path.append(ends[place])
             place -= lengths[place]

@@ -5,8 +5,8 @@ import random
 import pytest
 import tiktoken
 
-from statframe.llm.byte_bpe import (RANKS_FILE, SPLIT_PATTERN, TextEncoder, encode_documents,
-                                    read_ranks)
+from statframe.llm.byte_bpe import (RANKS_FILE, SPLIT_PATTERN, ByteTransducer, TextEncoder,
+                                    encode_documents, read_ranks)
 from tests.llm.corpus import table
 
 PARTS = ["a", "the", "ing", " ", "  ", "\n", "é", "ß", "中", "Привет", "😀", "'s", "1", "23", "\x1c",
@@ -47,3 +47,22 @@ def test_table_digests(spark, ranks_path, reference):
         assert (row.n_tokens, row.ids) == (len(ids), ids)
         assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_tokens_come_out_after_bounded_lookahead():
+    ranks = {bytes([k]): k for k in range(256)} | {b"ab": 256, b"ba": 257, b"abab": 258}
+    transducer = ByteTransducer(ranks)
+    read = 0
+
+    def data():
+        nonlocal read
+        for byte in b"ab" * 5_000 + b"a":
+            read += 1
+            yield byte
+
+    given, ids = 0, []
+    for part in transducer.stream(data()):
+        ids += part
+        given += sum(len(transducer.tokens[token]) for token in part)
+        assert read - given <= 3 * 4
+    assert ids == [258] * 2_500 + [97]
