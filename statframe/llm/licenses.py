@@ -93,10 +93,13 @@ def named_places(words: list[bytes]) -> list[tuple[int, str]]:
         return []
     line, found = b" " + b" ".join(words) + b" ", []
     for phrase, label in PHRASES.items():
-        at = line.find(b" %b " % phrase.encode())
+        sought = b" %b " % phrase.encode()
+        place, counted_to, at = 0, 0, line.find(sought)
         while at >= 0:
-            found.append((line.count(b" ", 0, at), label))
-            at = line.find(b" %b " % phrase.encode(), at + 1)
+            # Words are counted on from the last find.
+            place, counted_to = place + line.count(b" ", counted_to, at), at
+            found.append((place, label))
+            at = line.find(sought, at + 1)
     return sorted(found)
 
 

@@ -99,7 +99,14 @@ class ToxicLexicon:
                 hits[start] = max(hits.get(start, 0.0), weight)
             else:
                 excused.append((start, end))
-        counted = [w for at, w in hits.items() if not any(a <= at < b for a, b in excused)]
+        # Both are walked in order of their starts, so long texts cost no more per word.
+        counted, excused_to = [], 0
+        excused.sort(reverse=True)
+        for at in sorted(hits):
+            while excused and excused[-1][0] <= at:
+                excused_to = max(excused_to, excused.pop()[1])
+            if at >= excused_to:
+                counted.append(hits[at])
         return sum(counted) / (1 + math.log1p(len(words) / 100)), len(counted)
 
     def score(self, density: float) -> float:

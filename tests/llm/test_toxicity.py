@@ -1,5 +1,8 @@
 """The insults and texts are made up for these tests."""
 
+import math
+import time
+
 from statframe.llm.toxicity import ToxicLexicon, folded_words, learn_lexicon, score_toxicity
 from tests.llm.corpus import prose, table
 
@@ -49,3 +52,10 @@ def test_digits_in_place_of_letters_score_as_the_plain_spelling():
     assert lexicon.density("a v1le f1sh") == (0.0, 0)
     learned = learn_lexicon([*labelled(), ("fine", 0)])
     assert learned.density("1d1ot")[0] == learned.density("idiot")[0] > 0
+
+
+def test_many_excused_hits_in_a_long_text():
+    lexicon = ToxicLexicon({"trash": 4.0}, {})
+    start = time.monotonic()
+    assert lexicon.density("trash can " * 200_000 + "trash") == (4 / (1 + math.log1p(4000.01)), 1)
+    assert time.monotonic() - start < 20
