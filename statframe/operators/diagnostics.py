@@ -134,7 +134,7 @@ def effective_sample_size(draws: DataFrame, key: str = "chain_id") -> DataFrame:
 
     Draws are cut, in iter order, into batches of a = floor(sqrt(N)) draws;
     the integrated autocorrelation time is tau = a * var(batch means) /
-    var(draws), and ess = N / tau, capped at N.  Everything is a grouped
+    var(draws), and ess = N / tau.  Everything is a grouped
     aggregate, so long chains spread over all tasks.
     """
     stats = draws.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min("iter").alias("lo"),
