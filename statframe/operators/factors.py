@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 BLOCK_CELLS = 1_000_000
 # Factors merged at a time.
 FAN_IN = 8
+# Turns of a sparse fit over all coefficients, and those after which it may end.
+MAX_SWEEPS, SWEEPS_BETWEEN_CHECKS = 100_000, 10
 
 _SCHEMA = "matrix_id long, part long, count long, mean array<double>, factor array<double>"
 
@@ -92,3 +94,49 @@ def factor_components(factor: np.ndarray, n: int, rows: int) -> tuple[np.ndarray
     largest = (size >= size.max(axis=1, keepdims=True) * (1 - 1e-9)).argmax(axis=1)
     signs = np.sign(directions[np.arange(len(directions)), largest])
     return singular ** 2 / (rows - 1), directions * signs[:, None]
+
+
+def fit_sparse(factor: np.ndarray, n: int, penalty_share: float,
+               tolerance: float = 1e-8) -> tuple[np.ndarray, float]:
+    """Coefficients of the last column on the others, most of them 0, and their penalty.
+
+    They minimise half the squared residuals plus the penalty times the sum of their
+    magnitudes.  The penalty is a share of the least one that makes all of them 0.
+    One coefficient after another is set to its best value; once the signs settle,
+    those that aren't 0 are solved for together, which ends the search.
+    """
+    r = factor.reshape(-1, n)
+    x, y = r[:, :n - 1], r[:, n - 1]
+    gram = x.T @ x
+    beta, pull = np.zeros(n - 1), x.T @ y
+    penalty = penalty_share * np.abs(pull).max()
+    moving = np.flatnonzero(gram.diagonal() > 0)
+    for sweep in range(MAX_SWEEPS if penalty else 0):
+        for j in moving:
+            alone = pull[j] + gram[j, j] * beta[j]
+            new = np.sign(alone) * max(abs(alone) - penalty, 0.0) / gram[j, j]
+            if new != beta[j]:
+                pull -= gram[j] * (new - beta[j])
+                beta[j] = new
+        if sweep % SWEEPS_BETWEEN_CHECKS == 0:
+            for found in (_solved_together(x, y, beta, penalty), beta):
+                left = x.T @ (y - x @ found)
+                error = np.where(found == 0, np.abs(left) - penalty,
+                                 np.abs(left - penalty * np.sign(found)))
+                if error.max() <= tolerance * penalty:
+                    return found, penalty
+            # Rounding errors of many small steps are left behind.
+            pull = left
+    return beta, penalty
+
+
+def _solved_together(x: np.ndarray, y: np.ndarray, beta: np.ndarray, penalty: float) -> np.ndarray:
+    """The best coefficients among those with the signs that ``beta`` has, if they keep them."""
+    used = np.flatnonzero(beta)
+    q, r = np.linalg.qr(x[:, used])
+    if not len(used) or r.shape[0] < len(used) or not np.abs(r.diagonal()).min() > 0:
+        return beta
+    signs = np.sign(beta[used])
+    found = np.zeros_like(beta)
+    found[used] = np.linalg.solve(r, q.T @ y - penalty * np.linalg.solve(r.T, signs))
+    return found if (np.sign(found[used]) == signs).all() else beta

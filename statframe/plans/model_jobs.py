@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statframe.operators import matrix as mx
-from statframe.operators.factors import factor_components, fit_factor, row_factors
+from statframe.operators.factors import (
+    factor_components,
+    fit_factor,
+    fit_sparse,
+    row_factors,
+)
 from statframe.session import scratch_path
 from statframe.sources.staging import staged
 from statframe.sources.tables import read_table
@@ -17,6 +22,8 @@ from statframe.sources.tables import read_table
 LEAST_SINGULAR_RATIO = 1e-10
 # Components with at most this share of the total variance are left out.
 LEAST_VARIANCE_SHARE = 1e-9
+# Penalty of a sparse model as a share of the least one that leaves no column in it.
+PENALTY_SHARE = 0.1
 
 
 def _checked_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -66,6 +73,27 @@ def linear_model_fit(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return found.withColumn("j", F.col("j").cast("bigint"))
 
 
+def sparse_model_fit(spark: SparkSession, data_dir: str,
+                     penalty_share: float = PENALTY_SHARE) -> DataFrame:
+    """The few columns that explain each matrix's last column, also with more columns than rows.
+
+    One row per explaining column j: beta, mostly 0, and the penalty on its magnitude.
+    Matrices with missing or ragged rows, with values that are null or not finite, or
+    with a single column are left out.
+    """
+    rows, shapes = _checked_rows(spark, data_dir)
+    sound = shapes.filter("reason IS NULL AND n >= 2").drop("reason")
+
+    def fit(factor: pd.DataFrame) -> pd.DataFrame:
+        row = factor.iloc[0]
+        beta, penalty = fit_sparse(row["factor"], len(row["mean"]), penalty_share)
+        return pd.DataFrame({"matrix_id": row["matrix_id"], "j": np.arange(len(beta)), "beta": beta,
+                             "penalty": penalty})
+
+    return row_factors(rows.join(sound, "matrix_id")).groupBy("matrix_id").applyInPandas(
+        fit, "matrix_id long, j long, beta double, penalty double")
+
+
 def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directions in which each matrix's rows vary most, with their variance and share of it.
 

@@ -103,8 +103,40 @@ def test_components_are_eigenvectors(spark, scratch):
         assert np.allclose(rows["share"], rows["variance"] / total)
 
 
+def assert_sparse_fit(x, y, beta, penalty):
+    """No small change of any coefficient makes the fit better."""
+    left = x.T @ (y - x @ beta)
+    assert penalty == pytest.approx(0.1 * np.abs(x.T @ y).max(), rel=1e-9)
+    used = beta != 0
+    assert np.all(np.abs(left[used] - penalty * np.sign(beta[used])) <= 1e-6 * penalty)
+    assert np.all(np.abs(left[~used]) <= (1 + 1e-6) * penalty)
+
+
+def test_sparse_models_are_optimal(spark, scratch):
+    rng = np.random.default_rng(3)
+    matrices = {k: rng.normal(size=shape) * 10.0 ** rng.integers(-2, 3, shape[1])
+                for k, shape in enumerate([(3, 2), (50, 7), (900, 5), (12, 60), (1, 4), (200, 64)])}
+    few = rng.normal(size=(300, 20))
+    matrices[6] = np.column_stack([few, few[:, 3] * 5 - few[:, 11] * 4])
+    # Equal columns, nearly equal ones, and one without any value.
+    matrices[7] = few[:, [0, 0, 1, 1, 2, 5]] + np.eye(1, 6, 3) * few[:, [9]] * 1e-3
+    matrices[8] = np.column_stack([few[:, 0], np.zeros(300), few[:, 1]])
+    matrices |= {9: np.zeros((4, 3)), 10: np.ones((4, 1)), 11: [[1, 2], [3, None]], 12: [[1, 2], [3]]}
+    write_matrices(spark, scratch, matrices)
+    found = model_jobs.sparse_model_fit(spark, scratch).toPandas()
+    assert sorted(found["matrix_id"].unique()) == list(range(10))
+    for mid, rows in found.groupby("matrix_id"):
+        x, y = matrices[mid][:, :-1], matrices[mid][:, -1]
+        rows = rows.sort_values("j")
+        assert rows["j"].tolist() == list(range(x.shape[1]))
+        assert_sparse_fit(x, y, rows["beta"].to_numpy(), rows["penalty"].iloc[0])
+    of_few = found[(found["matrix_id"] == 6) & (found["beta"] != 0)]
+    assert {3, 11} <= set(of_few["j"]) and len(of_few) < 8
+
+
 def test_jobs_run_on_odd_tables(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if os.path.isdir(odd):
         assert model_jobs.linear_model_fit(spark, odd).filter(F.isnan("beta")).count() == 0
         assert model_jobs.principal_components(spark, odd).filter("variance <= 0").count() == 0
+        assert model_jobs.sparse_model_fit(spark, odd).filter("isnan(beta)").count() == 0

@@ -122,3 +122,66 @@ def test_words_equal_plain_python(spark, scratch):
 
 def test_words_match_sql(spark, sf001):
     assert_same(text_jobs.word_counts(spark, sf001), sf001, text_jobs.WORD_COUNTS_SQL)
+
+
+def write_trials(spark, folder, trials):
+    """Trials given as (unit, seconds after the start, outcome, channel)."""
+    write_table(spark, folder, "trials", [
+        (i, unit, TS + timedelta(seconds=at), outcome, 1.0, channel, TS)
+        for i, (unit, at, outcome, channel) in enumerate(trials)], SCHEMAS["trials"])
+
+
+def test_rate_changes_equal_sql(spark, sf001):
+    assert_same(rate_jobs.unit_rate_changes(spark, sf001), sf001, rate_jobs.UNIT_RATE_CHANGES_SQL, 1e-7)
+
+
+def test_rate_changes_of_known_units(spark, scratch):
+    trials = [(1, 0, 0, None), (1, 9, 1, None), (2, 5, 1, None), (2, 5, 0, None), (3, 1, None, None)]
+    # A long run of failures, then of successes, hours apart and within one hour.
+    trials += [(4, 1000 * k, int(k >= 2000), None) for k in range(4000)]
+    trials += [(5, k, int(k >= 700), None) for k in range(1000)]
+    write_trials(spark, scratch, trials)
+    found = {r.unit_id: r for r in rate_jobs.unit_rate_changes(spark, scratch).collect()}
+    assert sorted(found) == [1, 2, 4, 5]
+    assert found[1].p_changed == pytest.approx(0.6) and found[1].change_ts == TS + timedelta(seconds=9)
+    assert tuple(found[2])[1:] == (2, 1, 0.0, None, None, None)
+    assert found[4].p_changed == 1 and found[4].change_ts == TS + timedelta(seconds=2_000_000)
+    assert found[4].rate_before == pytest.approx(1 / 2002)
+    assert found[5].change_ts == TS + timedelta(seconds=700)
+    assert found[5].rate_after == pytest.approx(301 / 302)
+
+
+def test_effects_equal_a_plain_fit(spark, scratch):
+    rng = np.random.default_rng(6)
+    names = ["web", " Web ", "app", "store", None, "  "]
+    trials = [(int(u), 0, int(rng.random() < (0.9 if c in (0, 1) else 0.2 + u / 40)), names[c])
+              for u, c in zip(rng.zipf(1.5, 3000) % 25, rng.integers(0, 6, 3000))]
+    trials += [(99, 0, 1, "app")] * 400 + [(98, 0, 0, "rare")]
+    write_trials(spark, scratch, trials + [(97, 0, None, "web")])
+    found = {(r.factor, r.level): r for r in rate_jobs.trial_outcome_effects(spark, scratch).collect()}
+
+    keys = sorted(found)
+    x, y = np.zeros((len(trials), len(keys))), np.array([t[2] for t in trials], float)
+    for row, (unit, _, _, channel) in zip(x, trials):
+        row[keys.index(("base", ""))] = row[keys.index(("unit", str(unit)))] = 1
+        if (name := (channel or "").strip().lower()):
+            row[keys.index(("channel", name))] = 1
+    assert x.any(axis=0).all()
+    effects = np.zeros(len(keys))
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ effects))
+        bend = (x.T * (p * (1 - p))) @ x + np.eye(len(keys))
+        effects += np.linalg.solve(bend, x.T @ (y - p) - effects)
+    sd = np.sqrt(np.diag(np.linalg.inv(bend)))
+    for at, key in enumerate(keys):
+        row = found[key]
+        assert (row.n, row.k) == (x[:, at].sum(), x[:, at] @ y)
+        assert row.effect == pytest.approx(effects[at], rel=1e-6, abs=1e-8)
+        assert row.sd == pytest.approx(sd[at], rel=1e-6)
+
+
+def test_effects_without_trials(spark, scratch):
+    write_table(spark, scratch, "trials", [], SCHEMAS["trials"])
+    assert [tuple(r) for r in rate_jobs.trial_outcome_effects(spark, scratch).collect()] == [
+        ("base", "", 0, 0, 0.0, 1.0)]
+    assert rate_jobs.unit_rate_changes(spark, scratch).count() == 0
