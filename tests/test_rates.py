@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -124,6 +125,32 @@ def test_words_match_sql(spark, sf001):
     assert_same(text_jobs.word_counts(spark, sf001), sf001, text_jobs.WORD_COUNTS_SQL)
 
 
+def test_word_associations_equal_plain_python(spark, scratch):
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"w{w}" for w in rng.zipf(1.4, rng.integers(0, 9)) if w < 60) for _ in range(400)]
+    texts += [None, "", "alone", "alone alone", "ä a\u0308\u2003ä", " ".join(f"w{k}" for k in range(300))]
+    rows = [("f", i, text, TS, TS) for i, text in enumerate(texts)]
+    # An earlier version of a line doesn't count, and neither do repeated rows.
+    rows += rows[:50] + [("f", 3, "old text", TS, TS - timedelta(days=1))]
+    write_table(spark, scratch, "text_lines", rows, SCHEMAS["text_lines"])
+    holding = defaultdict(set)
+    for i, text in enumerate(texts):
+        for word in (text or "").split():
+            holding[word].add(i)
+    want = {}
+    for word, own in holding.items():
+        ties = [(-Fraction(len(own & other), len(own | other)), -len(own & other), partner.encode())
+                for partner, other in holding.items() if partner != word and own & other]
+        for rank, (score, shared, partner) in enumerate(sorted(ties)[:10], 1):
+            want[word, rank] = (partner.decode(), -shared, float(-score))
+    found = text_jobs.word_associations(spark, scratch).collect()
+    assert {(r.word, r.rank): (r.partner, r.shared_lines, r.score) for r in found} == want
+
+
+def test_word_associations_match_sql(spark, sf0001):
+    assert_same(text_jobs.word_associations(spark, sf0001), sf0001, text_jobs.WORD_ASSOCIATIONS_SQL)
+
+
 def write_trials(spark, folder, trials):
     """Trials given as (unit, seconds after the start, outcome, channel)."""
     write_table(spark, folder, "trials", [
