@@ -134,8 +134,8 @@ def effective_sample_size(draws: DataFrame, key: str = "chain_id") -> DataFrame:
 
     Draws are cut, in iter order, into batches of a = floor(sqrt(N)) draws;
     the integrated autocorrelation time is tau = a * var(batch means) /
-    var(draws), and ess = N / tau.  Everything is a grouped
-    aggregate, so long chains spread over all tasks.
+    var(draws), and ess = N / tau.  Both are null for a chain that never moved.
+    Everything is a grouped aggregate, so long chains spread over all tasks.
     """
     stats = draws.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min("iter").alias("lo"),
                                    F.var_samp("x").alias("var_x"))
@@ -147,8 +147,7 @@ def effective_sample_size(draws: DataFrame, key: str = "chain_id") -> DataFrame:
     full = batches.filter(F.col("size") == F.col("a"))
     per = full.groupBy(key).agg(F.var_samp("bm").alias("var_bm"), F.count(F.lit(1)).alias("nb"))
     out = stats.join(per, key, "left")
-    tau = F.col("a") * F.col("var_bm") / F.col("var_x")
-    ess = F.when((F.col("var_x") > 0) & (F.col("nb") >= 2) & (F.col("var_bm") > 0),
-                 F.col("n") / tau)
+    tau = F.when(F.col("var_x") > 0, F.col("a") * F.col("var_bm") / F.col("var_x"))
+    ess = F.when((F.col("nb") >= 2) & (tau > 0), F.col("n") / tau)
     return out.select(key, F.col("n").cast("bigint").alias("n"), tau.alias("tau"),
                       ess.alias("ess"))

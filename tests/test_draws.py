@@ -88,3 +88,15 @@ def test_effective_sample_size_matches_batch_means_by_hand(spark, sf001):
             assert got[cid] is None
         else:
             assert math.isclose(got[cid], ess, rel_tol=1e-9)
+
+
+def test_effective_sample_size_of_a_chain_that_never_moved(spark):
+    """Such a chain has no variance, so its autocorrelation is not defined; others keep theirs."""
+    from statframe.operators.diagnostics import effective_sample_size
+
+    rows = [(1, i, 0.5) for i in range(20)] + [(2, i, float(i * 7 % 5)) for i in range(20)] + [(3, 0, 1.0)]
+    draws = spark.createDataFrame(rows, "chain_id bigint, iter bigint, x double")
+    got = {r.chain_id: r for r in effective_sample_size(draws).collect()}
+    assert (got[1].n, got[1].tau, got[1].ess) == (20, None, None)
+    assert (got[3].n, got[3].tau, got[3].ess) == (1, None, None)
+    assert math.isclose(got[2].ess * got[2].tau, 20)
