@@ -4,8 +4,8 @@ Each row of a chains table is one independent chain.  The chains are hash
 partitioned by key over an explicit number of partitions and run with
 ``mapInPandas``; inside a task the chains of an Arrow batch advance together,
 one vectorised NumPy step at a time, grouped by similar length so that
-finished chains waste no work.  Output is emitted one group at a time, so a
-task holds at most ``max_cells`` draws in memory.
+finished chains waste no work.  Output is emitted one window of steps at a time,
+so a task holds at most ``max_cells`` draws in memory.
 
 Random numbers are counter-based (see :mod:`statframe.functions.rng`), so the
 draws of a chain depend only on (seed, key, iter): reruns, resumed runs and
@@ -82,12 +82,14 @@ def _target_for(rows: dict[str, np.ndarray], log_density: LogDensity):
     return lambda x, idx: np.asarray(log_density(x, ChainRows(rows, idx)), dtype=np.float64)
 
 
-def _groups(order: np.ndarray, lengths: np.ndarray, max_cells: int) -> Iterator[np.ndarray]:
-    """Consecutive index groups (by descending length) holding at most max_cells."""
+def _groups(order: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Consecutive index groups (by descending length) of chains at least half as long as the first.
+
+    A step costs much the same for one chain as for hundreds, so a group takes all it can.
+    """
     start = 0
     while start < len(order):
-        longest = max(int(lengths[order[start]]), 1)
-        size = max(1, max_cells // longest)
+        size = int(np.count_nonzero(2 * lengths[order[start:]] >= lengths[order[start]]))
         yield order[start:start + size]
         start += size
 
@@ -250,8 +252,7 @@ def _emit(keys, out, first, last, t0, key_name) -> pd.DataFrame:
                          "x": out[rows, cols]})
 
 
-def _run_chains(chains: DataFrame, key: str, partitions: int | None, max_cells: int,
-                advance) -> DataFrame:
+def _run_chains(chains: DataFrame, key: str, partitions: int | None, advance) -> DataFrame:
     """Draws of ``advance(keys, start, first, last, scale, stream, rows)`` for groups of chains."""
     parts = partitions or max(chains.sparkSession.sparkContext.defaultParallelism, 1)
     types = {key: "bigint", "start": "double", "iterations": "bigint", "scale": "double",
@@ -266,7 +267,7 @@ def _run_chains(chains: DataFrame, key: str, partitions: int | None, max_cells:
             first, last = rows["first_iter"], rows["iterations"]
             order = np.argsort(first - last, kind="stable")
             order = order[last[order] > first[order]]
-            for g in _groups(order, last - first, max_cells):
+            for g in _groups(order, last - first):
                 own = {name: column[g] for name, column in rows.items()}
                 yield from advance(own[key], own["start"].copy(), own["first_iter"],
                                    own["iterations"], own["scale"],
@@ -295,7 +296,7 @@ def metropolis_draws(chains: DataFrame, key: str = "chain_id", partitions: int |
         return _metropolis_group(keys, x, first, last, scale, stream, rows, key, log_density,
                                  max_cells)
 
-    return _run_chains(chains, key, partitions, max_cells, advance)
+    return _run_chains(chains, key, partitions, advance)
 
 
 def slice_draws(chains: DataFrame, key: str = "chain_id", partitions: int | None = None,
@@ -316,7 +317,7 @@ def slice_draws(chains: DataFrame, key: str = "chain_id", partitions: int | None
         return _slice_group(keys, x, first, last, scale, rows["bracket"] == "fixed", stream, rows,
                             key, log_density, max_cells)
 
-    return _run_chains(chains, key, partitions, max_cells, advance)
+    return _run_chains(chains, key, partitions, advance)
 
 
 def first_draws(draws: DataFrame, n: int) -> DataFrame:

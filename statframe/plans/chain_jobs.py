@@ -31,8 +31,9 @@ UNIT_STEPS = 200
 AMOUNT_STEPS = 400
 UNIT_SCALE = 0.1
 UNIT_SEED = 42
-# Draws per sampler partition; more chains get more partitions.
-DRAWS_PER_PARTITION = 500_000
+# Draws per sampler partition; more chains get more partitions.  So many come from
+# thousands of chains, which advance together for little more than the cost of one.
+DRAWS_PER_PARTITION = 8_000_000
 # Groups of chains that a run commits on their own, all at work at the same time.
 GROUPS = 8
 
@@ -208,9 +209,10 @@ def run_chains(spark: SparkSession, data_dir: str, out_dir: str | None = None,
             .withColumn("groups", F.lit(count)).write.mode("overwrite").parquet(staged)
     chains = spark.read.parquet(staged)
     count = chains.agg(F.max("groups")).first()[0] or 1
-    per_group = max(spark.sparkContext.defaultParallelism, _partitions(spark, chains) // count)
     pending = [g for g in range(count)
                if not committed_folders(spark, f"{out}/draws/group={g}/attempt=*")]
+    per_group = max(-(-spark.sparkContext.defaultParallelism // max(1, len(pending))),
+                    _partitions(spark, chains) // count)
 
     def run_group(g: int) -> None:
         attempt = f"group={g}/attempt={uuid.uuid4().hex[:12]}"

@@ -313,3 +313,13 @@ def test_drop_failed_removes_every_row_of_a_failed_chain(spark):
     kept, failed = drop_failed(draws)
     assert sorted((r.chain_id, r.iter) for r in kept.collect()) == [(1, 0), (1, 1), (3, 0)]
     assert [r.chain_id for r in failed.collect()] == [2]
+
+
+def test_long_chains_advance_together():
+    """Thousands of long chains share each step; only much shorter ones get their own group."""
+    from statframe.operators.sampling import _groups
+
+    lengths = np.array([10_000] * 3000 + [6_000] * 5 + [400] * 700 + [1])
+    groups = list(_groups(np.arange(len(lengths)), lengths))
+    assert [len(g) for g in groups] == [3005, 700, 1]
+    assert np.concatenate(groups).tolist() == list(range(len(lengths)))
