@@ -194,3 +194,12 @@ def test_roundtrip_of_marks_long_paths_and_files_without_text(spark, scratch):
     write_table(spark, scratch, "text_lines", rows, SCHEMAS["text_lines"])
     got = sorted(map(tuple, text_jobs.text_files_roundtrip(spark, scratch).collect()))
     assert got == [("broken", 0, 0, 1), ("empty", 0, 0, 0), ("marked", 2, 8, 0), ("p" * 300, 1, 1, 0)]
+
+
+def test_words_are_counted_in_more_tasks_where_there_are_more_lines(spark, sf0001, monkeypatch):
+    n_lines = text_jobs.read_table(spark, sf0001, "text_lines").count()
+    monkeypatch.setattr(text_jobs, "LINES_PER_TASK", 30)
+    counts = text_jobs.word_counts(spark, sf0001)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f", {-(-n_lines // 30)}), REPARTITION_BY_NUM") == 2
+    assert_same(counts, sf0001, text_jobs.WORD_COUNTS_SQL)
