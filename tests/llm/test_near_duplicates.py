@@ -1,5 +1,6 @@
 import random
 
+from statframe.llm import passages
 from statframe.llm.components import connected_components
 from statframe.llm.passages import find_shared_passages, shared_passages
 from statframe.llm.simhash import (BKTree, drop_near_duplicates, fingerprint, link_fingerprints,
@@ -151,6 +152,20 @@ def test_earlier_cut_off_copies_hide_no_changed_ones(spark):
     assert root[1] == 1 and root[2] == 2
 
 
+def test_two_of_many_texts_with_a_common_stretch_share_more(spark, monkeypatch):
+    """100 texts share 30 words.  Two share a longer passage, changed so often that no seed shows it."""
+    monkeypatch.setattr(passages, "SLOT_DOCUMENTS", 7, raising=False)
+    stretch, more = prose(77, 30), prose(78, 26).split()
+    rows = []
+    for k in range(1, 101):
+        after = prose(100 + k, 26)
+        if k in (52, 86):
+            after = " ".join(f"new{k}x{at}" if at % 4 == 0 else word for at, word in enumerate(more))
+        rows.append((k, f"{prose(300 + k, 40)} {stretch} {after} {prose(500 + k, 40)}"))
+    found = find_shared_passages(table(spark, rows)).collect()
+    assert [(row.doc_id, row.other_id) for row in found] == [(86, 52)]
+
+
 def test_passage_is_found_where_one_text_quotes_it_first():
     passage = plain_words(prose(1, 70))
     for at in range(0, 50, 7):
