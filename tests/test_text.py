@@ -203,3 +203,30 @@ def test_words_are_counted_in_more_tasks_where_there_are_more_lines(spark, sf000
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert plan.count(f", {-(-n_lines // 30)}), REPARTITION_BY_NUM") == 2
     assert_same(counts, sf0001, text_jobs.WORD_COUNTS_SQL)
+
+
+def test_words_are_paired_in_more_tasks_where_there_are_more_pairs(spark, sf0001, monkeypatch):
+    sizes = [len(set((r.value or "").split())) for r in text_jobs.line_texts(
+        text_jobs.read_table(spark, sf0001, "text_lines")).collect()]
+    monkeypatch.setattr(text_jobs, "PAIRS_PER_TASK", 200)
+    found = text_jobs.word_associations(spark, sf0001)
+    tasks = -(-sum(n * (n - 1) // 2 for n in sizes) // 200)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in plan
+    assert_same(found, sf0001, text_jobs.WORD_ASSOCIATIONS_SQL)
+
+
+def test_words_of_lines_without_keys_or_text_are_paired(spark, scratch):
+    """Made-up rows: lines without a path or number are lines too, and the latest text counts."""
+    t0, t1 = datetime(2026, 1, 1), datetime(2026, 1, 2)
+    rows = [(None, None, "old a", t0, t0), (None, None, "a b b", t0, t1), (None, None, "a b b", t0, t1),
+            ("f", None, "b a", t0, t0), ("f", 1, None, t0, t0), ("f", 2, " ", t0, t0), ("f", 3, "b", t0, t0),
+            ("f", 4, "gone too", t0, t0), ("f", 4, None, t0, t1)]
+    write_table(spark, scratch, "text_lines", rows, SCHEMAS["text_lines"])
+    found = sorted(map(tuple, text_jobs.word_associations(spark, scratch).collect()))
+    assert found == [("a", 1, "b", 2, 2 / 3), ("b", 1, "a", 2, 2 / 3)]
+
+
+def test_no_lines_have_no_words(spark, scratch):
+    write_table(spark, scratch, "text_lines", [], SCHEMAS["text_lines"])
+    assert text_jobs.word_associations(spark, scratch).collect() == []
