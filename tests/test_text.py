@@ -230,3 +230,22 @@ def test_words_of_lines_without_keys_or_text_are_paired(spark, scratch):
 def test_no_lines_have_no_words(spark, scratch):
     write_table(spark, scratch, "text_lines", [], SCHEMAS["text_lines"])
     assert text_jobs.word_associations(spark, scratch).collect() == []
+
+
+def test_neighbouring_lines_share_a_task_and_long_files_are_dealt_evenly(spark):
+    size = text_jobs.LINES_PER_BLOCK
+    lines = spark.range(0, 8 * size, size // 10).selectExpr("'long' AS file_path", "id AS line_no")
+    dealt = lines.select("line_no", text_jobs._task_of_line(4).alias("part")).collect()
+    blocks = {(r.line_no // size, r.part) for r in dealt}
+    assert len(blocks) == 8
+    assert sorted(part for _, part in blocks) == [0, 0, 1, 1, 2, 2, 3, 3]
+
+
+def test_words_of_lines_without_keys_or_text_are_counted(spark, scratch):
+    """Made-up rows: lines without a path or number are lines too, and the latest text counts."""
+    t0, t1 = datetime(2026, 1, 1), datetime(2026, 1, 2)
+    rows = [(None, None, "old", t0, t0), (None, None, "a b b", t0, t1), (None, None, "a b b", t0, t1),
+            ("f", None, "a", t0, t0), ("f", -7, "a", t0, t0), ("f", 1, None, t0, t0), (None, 2, "b", t0, t0)]
+    write_table(spark, scratch, "text_lines", rows, SCHEMAS["text_lines"])
+    assert sorted(map(tuple, text_jobs.word_counts(spark, scratch).collect())) == [
+        ("a", 3, 3, 2), ("b", 3, 2, 1)]
